@@ -22,17 +22,29 @@ def _col(c: Column | str) -> Column:
 def is_valid_time(ts: Column | str = "timestamp") -> Column:
     """True when the text is a real date and time written exactly as yyyy-MM-dd HH:mm:ss.
 
-    False for null. Checks the shape, a real calendar date, hours 00-23 and
-    minutes and seconds 00-59.
+    False for null. Checks the shape, a real calendar date (year 0001 or
+    later, the month's own number of days, leap years included), hours 00-23
+    and minutes and seconds 00-59. Plain integer checks, no date parsing.
     """
     t = _col(ts)
+    year = F.substring(t, 1, 4).cast("int")
+    month = F.substring(t, 6, 2).cast("int")
+    day = F.substring(t, 9, 2).cast("int")
     hour = F.substring(t, 12, 2).cast("int")
     minute = F.substring(t, 15, 2).cast("int")
     second = F.substring(t, 18, 2).cast("int")
-    shaped = t.rlike(TIME_SHAPE)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
     valid = F.when(
-        shaped,
-        F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
+        t.rlike(TIME_SHAPE),
+        (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= month_days)
         & (hour <= 23)
         & (minute <= 59)
         & (second <= 59),

@@ -19,6 +19,7 @@ from tillpoint.functions.money import (
 )
 from tillpoint.functions.times import is_bad_time, is_valid_time, sale_date, wall_clock_seconds
 from tillpoint.schemas import SALES_COLUMNS, SALES_WITH_FILE_COLUMNS
+from tillpoint.sources.fs import checkpointed
 
 
 def bronze_row_count(sales: DataFrame) -> DataFrame:
@@ -406,31 +407,37 @@ def reuploaded_batches(sales: DataFrame, listing: DataFrame) -> DataFrame:
 
     Two files are copies when their multisets of rows over the seven sales
     columns are equal and not empty. Each file gets a multiset fingerprint
-    (row count plus two independent order-free sums of 64-bit row hashes),
+    (row count plus order-free sums of two independent 64-bit row hashes),
     computed by one aggregation per file; files with equal fingerprints form
     a candidate copy set, whose earliest member (by upload time in the
-    listing, then key) is the original. Every candidate is then verified
+    listing, then key) is the original. The per-file table (one row per
+    file) and the candidates are checkpointed, as several steps read them.
+    Every candidate is then verified
     exactly against its original only, row group by row group, so the
     result never rests on a hash and no pairs within a set are formed.
     """
     row_hash_a = F.xxhash64(*_null_safe_row(SALES_COLUMNS))
     row_hash_b = F.xxhash64(F.lit("b"), *_null_safe_row(SALES_COLUMNS))
+    # Sums of the 32-bit halves are exact in a long (no wrap-around), so the
+    # fingerprint is an order-free multiset hash computed with plain long sums.
+    halves = []
+    for h in (row_hash_a, row_hash_b):
+        halves += [F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))]
     files = sales.groupBy("archivo").agg(
         F.count(F.lit(1)).alias("filas"),
-        F.sum(row_hash_a.cast("decimal(20,0)")).alias("_fa"),
-        F.sum(row_hash_b.cast("decimal(20,0)")).alias("_fb"),
+        *[c.alias(f"_f{i}") for i, c in enumerate(halves)],
     )
-    files = files.join(
-        listing.select(F.col("clave").alias("archivo"), "modificado"), "archivo", "left"
+    files = checkpointed(
+        files.join(listing.select(F.col("clave").alias("archivo"), "modificado"), "archivo", "left")
     )
-    fp = ["filas", "_fa", "_fb"]
+    fp = ["filas", "_f0", "_f1", "_f2", "_f3"]
     originals = files.groupBy(*fp).agg(
         F.min(F.struct(F.col("modificado").isNull().alias("_nul"), "modificado", "archivo"))
         .getField("archivo")
         .alias("archivo_original"),
         F.count(F.lit(1)).alias("_members"),
     )
-    candidates = (
+    candidates = checkpointed(
         files.join(originals.where(F.col("_members") > 1), fp, "inner")
         .where(F.col("archivo") != F.col("archivo_original"))
         .select(F.col("archivo").alias("archivo_repetido"), "archivo_original", "filas")

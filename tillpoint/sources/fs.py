@@ -60,6 +60,20 @@ class LakeFS:
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
 
+def checkpointed(df):
+    """``df`` materialised with a reliable checkpoint, cutting its lineage.
+
+    Used for small intermediate tables that several later steps read, so
+    they are computed once. The checkpoint lands in the session's
+    checkpoint folder (``spark.checkpoint.dir``); without one, ``df`` is
+    returned unchanged and is simply recomputed where it is used.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def run_id() -> str:
     """Unique, sortable id for one run: local wall-clock time plus random suffix."""
     return f"{datetime.now().strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:8]}"
