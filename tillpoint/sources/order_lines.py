@@ -16,7 +16,7 @@ def sales_from_order_lines(lineitem: DataFrame, orders: DataFrame, part: DataFra
 
     ticket_id = l_orderkey + 10,000,000; the sale time is o_orderdate plus
     (l_orderkey × 37 mod 1440) minutes of wall-clock time; the store is
-    TIENDA_NN with NN = o_custkey mod 50 + 1.
+    TIENDA_NN with NN = o_custkey mod 50 + 1 (null without a customer).
     """
     li = lineitem.select("l_orderkey", "l_partkey", "l_quantity")
     od = orders.select("o_orderkey", "o_custkey", "o_orderdate")
@@ -31,7 +31,10 @@ def sales_from_order_lines(lineitem: DataFrame, orders: DataFrame, part: DataFra
     return joined.select(
         (F.col("l_orderkey") + 10_000_000).alias("ticket_id"),
         F.date_format(sold_at, TIME_FORMAT).alias("timestamp"),
-        F.format_string("TIENDA_%02d", F.col("o_custkey") % 50 + 1).alias("tienda_id"),
+        F.when(
+            F.col("o_custkey").isNotNull(),
+            F.format_string("TIENDA_%02d", F.col("o_custkey") % 50 + 1),
+        ).alias("tienda_id"),
         F.col("p_type").alias("categoria"),
         F.col("p_name").alias("producto"),
         F.col("p_retailprice").cast("double").alias("precio_unitario"),
