@@ -177,6 +177,36 @@ def quarantine_invalid_lines(sales: DataFrame) -> DataFrame:
     return sales.withColumn("motivo", quarantine_reason())
 
 
+def quarantine_report(sales: DataFrame) -> DataFrame:
+    """Per batch file and quarantine reason: how many lines break that rule first.
+
+    Usable lines are left out, so a clean file has no rows; tracks upload
+    quality file by file.
+    """
+    flagged = sales.select("archivo", quarantine_reason().alias("motivo"))
+    return (
+        flagged.where(F.col("motivo").isNotNull())
+        .groupBy("archivo", "motivo")
+        .agg(F.count(F.lit(1)).alias("lineas"))
+    )
+
+
+QUARANTINE_REPORT_SQL = rf"""
+SELECT archivo,
+       CASE WHEN ticket_id IS NULL THEN 'ticket_nulo'
+            WHEN NOT coalesce({_VALID_TIME_SQL}, false) THEN 'fecha_invalida'
+            WHEN tienda_id IS NULL OR regexp_full_match(tienda_id, '[\s\x{{85}}\x{{1c}}-\x{{1f}}\p{{Z}}]*')
+                THEN 'tienda_nula'
+            WHEN producto IS NULL OR regexp_full_match(producto, '[\s\x{{85}}\x{{1c}}-\x{{1f}}\p{{Z}}]*')
+                THEN 'producto_nulo'
+            WHEN precio_unitario IS NULL OR precio_unitario <= 0 THEN 'precio_invalido'
+            WHEN cantidad IS NULL OR cantidad <= 0 THEN 'cantidad_invalida'
+       END AS motivo,
+       CAST(count(*) AS BIGINT) AS lineas
+FROM ventas GROUP BY 1, 2 HAVING motivo IS NOT NULL
+"""
+
+
 def ticket_id_collisions(sales: DataFrame) -> DataFrame:
     """Receipt numbers seen with more than one (store, sale time) pair.
 

@@ -26,7 +26,7 @@ from tillpoint.functions.money import (
     mills_to_euros,
     ratio_rounded,
 )
-from tillpoint.functions.times import hour_of_day, is_valid_time
+from tillpoint.functions.times import hour_of_day, is_valid_time, sale_date
 
 DEFAULT_CATEGORY = "Alimentación Fresca"
 
@@ -287,6 +287,36 @@ FROM s
 """
 
 
+def daily_store_category_sales(sales: DataFrame) -> DataFrame:
+    """Revenue and distinct receipts per store, category and sale date.
+
+    ``fecha`` is the calendar date of a valid sale time ('yyyy-MM-dd');
+    lines with a missing or malformed time are left out. Revenue is the
+    exact sum over priced lines (0 when none); receipts are distinct
+    non-null ids. Labels are grouped as stored.
+    """
+    dated = sales.where(is_valid_time("timestamp")).withColumn("fecha", sale_date("timestamp"))
+    per_ticket = dated.groupBy("tienda_id", "categoria", "fecha", "ticket_id").agg(
+        F.sum(line_mills()).alias("_mills")
+    )
+    return per_ticket.groupBy("tienda_id", "categoria", "fecha").agg(
+        mills_to_euros(F.coalesce(F.sum("_mills"), F.lit(0))).alias("ingresos"),
+        F.count("ticket_id").alias("tickets"),
+    )
+
+
+DAILY_STORE_CATEGORY_SALES_SQL = """
+SELECT tienda_id, categoria, substr(timestamp, 1, 10) AS fecha,
+       CAST(coalesce(sum(CAST(round(precio_unitario * 1000) AS BIGINT) * cantidad), 0) AS DOUBLE)
+           / 1000 AS ingresos,
+       CAST(count(DISTINCT ticket_id) AS BIGINT) AS tickets
+FROM ventas
+WHERE regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def true_ticket_kpis(sales: DataFrame) -> DataFrame:
     """Headline figures from raw lines, counting each receipt once.
 

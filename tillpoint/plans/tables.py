@@ -70,6 +70,10 @@ def ticket_basket_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ticket_basket_by_category(_sales(spark, folder))
 
 
+def daily_store_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_store_category_sales(_sales(spark, folder))
+
+
 def true_ticket_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.true_ticket_kpis(_sales(spark, folder))
 
@@ -140,6 +144,10 @@ def malformed_timestamp_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit.malformed_timestamp_lines(_sales(spark, folder))
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.quarantine_report(_sales(spark, folder))
+
+
 def ticket_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ticket_id_collisions(_sales(spark, folder))
 
