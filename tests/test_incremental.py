@@ -82,3 +82,45 @@ def test_stream_restart_equals_batch(spark, tiny, tmp_path):
             start.stop()
     assert rows(lake.scan_gold(spark, root)) == rows(gold_store_report(lines))
     assert rows(gold_stream.read_hourly_sales(spark, root)) == rows(sales_by_hour(lines, skip_bad=True))
+
+
+def test_interrupted_run_is_finished_with_its_own_files(spark, tiny_batches, tmp_path):
+    from tillpoint.plans.incremental import GoldState
+
+    root, state_root = str(tmp_path / "lake"), str(tmp_path / "state")
+    b1, b2 = tiny_batches
+    lake.append_bronze(b1, root)
+    lake.append_bronze(b2, root)
+    listing, _ = listing_of(spark, root)
+    state = GoldState(spark, state_root)
+    first = listing.orderBy("modificado", "clave").limit(1)
+    state.plan_files(first, 0)
+    got = jobs.incremental_gold_merge(spark, root, listing, state_root)
+    planned = {r.clave for r in state.planned_files(0).collect()}
+    assert planned == {r.clave for r in first.collect()}
+    assert state.last_committed() == 0
+    got = jobs.incremental_gold_merge(spark, root, listing, state_root)
+    assert rows(got) == rows(gold_store_report(b1.unionByName(b2)))
+    assert state.last_committed() == 1
+
+
+def test_fold_is_idempotent_per_run(spark, tiny, tmp_path):
+    from tillpoint.plans.incremental import GoldState, cells_to_gold
+
+    state = GoldState(spark, str(tmp_path / "state"))
+    lines = tiny.drop("archivo")
+    once = rows(cells_to_gold(state.fold(lines, 0)))
+    again = rows(cells_to_gold(state.fold(lines, 0)))
+    assert once == again == rows(gold_store_report(tiny))
+    twice = rows(cells_to_gold(state.fold(lines, 1)))
+    doubled = rows(gold_store_report(tiny.unionByName(tiny)))
+    assert twice == doubled
+
+
+def test_rows_on_date(spark, tiny, dirty):
+    from tillpoint.operators import audit
+
+    assert [tuple(r) for r in audit.bronze_rows_on_date(tiny).collect()] == [(4,)]
+    assert [tuple(r) for r in audit.bronze_rows_on_date(tiny, "2024-03-01").collect()] == [(5,)]
+    assert [tuple(r) for r in audit.bronze_rows_on_date(tiny, "1999-01-01").collect()] == [(0,)]
+    assert [tuple(r) for r in audit.bronze_rows_on_date(dirty.where("ticket_id is null")).collect()] == [(0,)]

@@ -59,11 +59,18 @@ def bronze_rows_on_date(sales: DataFrame, fecha: str | None = None) -> DataFrame
     """Lines sold on one calendar date ('yyyy-MM-dd').
 
     By default the date is the data's "today": the latest date among valid
-    sale times, found by a scalar subquery. Null or malformed times never count.
+    sale times. Lines are counted per date in one pass and the wanted date's
+    count is picked from that small table. Null or malformed times never count.
     """
-    day = sale_date("timestamp")
-    target = F.lit(fecha) if fecha is not None else sales.agg(F.max(day)).scalar()
-    return sales.agg(F.count_if(F.coalesce(day == target, F.lit(False))).alias("total_filas"))
+    per_day = (
+        sales.select(sale_date("timestamp").alias("_d"))
+        .where(F.col("_d").isNotNull())
+        .groupBy("_d")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    if fecha is not None:
+        per_day = per_day.where(F.col("_d") == F.lit(fecha))
+    return per_day.agg(F.coalesce(F.max_by("_n", "_d"), F.lit(0)).alias("total_filas"))
 
 
 BRONZE_ROWS_ON_DATE_SQL = """
@@ -485,26 +492,29 @@ def _null_safe_row(columns: list[str]) -> list[Column]:
 
 
 def _verify_copies(sales: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidate copies whose rows differ from their original's (mismatches)."""
+    """Candidate copies whose rows differ from their original's (mismatches).
+
+    The rows of all candidate files and their originals are read in one
+    pass (a semi-join with the small key set) and reduced to one row per
+    (file, distinct row); each copy's groups are then matched with its
+    original's groups.
+    """
     pairs = candidates.select("archivo_repetido", "archivo_original")
-    copy_keys = pairs.select(F.col("archivo_repetido").alias("archivo"))
-    orig_keys = pairs.select(F.col("archivo_original").alias("archivo")).distinct()
-    copy_rows = (
-        sales.join(copy_keys, "archivo", "left_semi")
+    keys = (
+        pairs.select(F.col("archivo_repetido").alias("archivo"))
+        .unionByName(pairs.select(F.col("archivo_original").alias("archivo")))
+        .distinct()
+    )
+    groups = checkpointed(
+        sales.join(keys, "archivo", "left_semi")
         .groupBy("archivo", *SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumnRenamed("archivo", "archivo_repetido")
-        .join(pairs, "archivo_repetido")
     )
-    orig_rows = (
-        sales.join(orig_keys, "archivo", "left_semi")
-        .groupBy("archivo", *SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .select(
-            F.col("archivo").alias("_o_archivo"),
-            *[F.col(c).alias(f"_o_{c}") for c in SALES_COLUMNS],
-            "_m",
-        )
+    copy_rows = groups.withColumnRenamed("archivo", "archivo_repetido").join(pairs, "archivo_repetido")
+    orig_rows = groups.select(
+        F.col("archivo").alias("_o_archivo"),
+        *[F.col(c).alias(f"_o_{c}") for c in SALES_COLUMNS],
+        F.col("_n").alias("_m"),
     )
     cond = [F.col("archivo_original") == F.col("_o_archivo")] + [
         F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in SALES_COLUMNS
