@@ -57,23 +57,32 @@ def is_bad_time(ts: Column | str = "timestamp") -> Column:
     return ~is_valid_time(ts)
 
 
-def hour_of_day(ts: Column | str = "timestamp") -> Column:
-    """Wall-clock hour (int) of a valid time; null for anything else."""
+def hour_of_day(ts: Column | str = "timestamp", checked: bool = False) -> Column:
+    """Wall-clock hour (int) of a valid time; null for anything else.
+
+    ``checked=True`` skips the validity test for rows already filtered on it.
+    """
     t = _col(ts)
-    return F.when(is_valid_time(t), F.substring(t, 12, 2).cast("int"))
+    hour = F.substring(t, 12, 2).cast("int")
+    return hour if checked else F.when(is_valid_time(t), hour)
 
 
-def sale_date(ts: Column | str = "timestamp") -> Column:
-    """Calendar date part ('yyyy-MM-dd') of a valid time; null otherwise."""
+def sale_date(ts: Column | str = "timestamp", checked: bool = False) -> Column:
+    """Calendar date part ('yyyy-MM-dd') of a valid time; null otherwise.
+
+    ``checked=True`` skips the validity test for rows already filtered on it.
+    """
     t = _col(ts)
-    return F.when(is_valid_time(t), F.substring(t, 1, 10))
+    day = F.substring(t, 1, 10)
+    return day if checked else F.when(is_valid_time(t), day)
 
 
-def wall_clock_seconds(ts: Column | str = "timestamp") -> Column:
+def wall_clock_seconds(ts: Column | str = "timestamp", checked: bool = False) -> Column:
     """Seconds since 1970-01-01 00:00:00 of the wall-clock reading, null if invalid.
 
     Computed from the text alone, as if every day had 24 hours, which is the
-    store's own clock arithmetic.
+    store's own clock arithmetic. ``checked=True`` skips the validity test
+    for rows already filtered on it.
     """
     t = _col(ts)
     days = F.unix_date(F.to_date(F.substring(t, 1, 10), "yyyy-MM-dd")).cast("long")
@@ -83,7 +92,7 @@ def wall_clock_seconds(ts: Column | str = "timestamp") -> Column:
         + F.substring(t, 15, 2).cast("long") * 60
         + F.substring(t, 18, 2).cast("long")
     )
-    return F.when(is_valid_time(t), secs)
+    return secs if checked else F.when(is_valid_time(t), secs)
 
 
 def format_wall_clock(value: str | None) -> Column:

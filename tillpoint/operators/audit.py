@@ -306,7 +306,7 @@ def late_receipts(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
     # test is written through coalesce so that the optimizer does not infer
     # "upload time is not null" and push the key pattern into the scan, where
     # it would run on every line instead of once per file.
-    delay = F.col("_up_secs") - wall_clock_seconds("timestamp")
+    delay = F.col("_up_secs") - wall_clock_seconds("timestamp", checked=True)
     late = receipts.join(files, "archivo").withColumn("_delay", delay)
     return late.where(F.coalesce(F.col("_delay"), F.lit(0)) > max_delay_minutes * 60).select(
         "archivo",

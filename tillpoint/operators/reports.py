@@ -190,12 +190,12 @@ def sales_by_hour(sales: DataFrame, skip_bad: bool = False) -> DataFrame:
     ts = F.col("timestamp")
     if skip_bad:
         rows = sales.where(ts.isNull() | is_valid_time(ts))
-        hour = hour_of_day(ts)
+        hour = hour_of_day(ts, checked=True)
     else:
         rows = sales
         hour = (
             F.when(ts.isNull(), F.lit(None).cast("int"))
-            .when(is_valid_time(ts), hour_of_day(ts))
+            .when(is_valid_time(ts), hour_of_day(ts, checked=True))
             .otherwise(F.raise_error(F.concat(F.lit("malformed sale time: "), ts)).cast("int"))
         )
     hours = rows.groupBy(hour.alias("hora_dia")).agg(
@@ -295,7 +295,9 @@ def daily_store_category_sales(sales: DataFrame) -> DataFrame:
     exact sum over priced lines (0 when none); receipts are distinct
     non-null ids. Labels are grouped as stored.
     """
-    dated = sales.where(is_valid_time("timestamp")).withColumn("fecha", sale_date("timestamp"))
+    dated = sales.where(is_valid_time("timestamp")).withColumn(
+        "fecha", sale_date("timestamp", checked=True)
+    )
     per_ticket = dated.groupBy("tienda_id", "categoria", "fecha", "ticket_id").agg(
         F.sum(line_mills()).alias("_mills")
     )

@@ -29,7 +29,6 @@ from tillpoint.schemas import (
     BRONZE_DIR,
     CLEAN_GOLD_DIR,
     CLEAN_LINES_DIR,
-    GOLD,
     GOLD_DIR,
     QUARANTINE_DIR,
     SALES,
@@ -124,7 +123,6 @@ class Dashboard:
 
     def as_frame(self) -> DataFrame:
         """All parts in one long table: seccion, tienda_id, categoria, valor."""
-        spark = self.kpis.sparkSession
         k = self.kpis_formatted.select(
             F.stack(
                 F.lit(3),
@@ -152,7 +150,7 @@ class Dashboard:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out if out is not None else spark.createDataFrame([], "seccion string")
+        return out
 
 
 def dashboard_read(spark: SparkSession, root: str, store: str | None = None) -> Dashboard | None:
@@ -239,16 +237,3 @@ def incremental_gold_merge(
     lines = lines.select(*SALES_COLUMNS, _file_key(spark, root).alias("archivo"))
     cells = state.fold(lines, run)
     return write_gold(cells_to_gold(cells), root, GOLD_DIR)
-
-
-__all__ = [
-    "Dashboard",
-    "GOLD",
-    "dashboard_read",
-    "incremental_gold_merge",
-    "refresh_all",
-    "refresh_clean_gold",
-    "refresh_gold",
-    "refresh_reviews",
-    "write_quarantine",
-]
