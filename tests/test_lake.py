@@ -154,3 +154,13 @@ def test_schema_is_applied_to_raw_files(spark, lake_root):
     got = lake.scan_bronze(spark, lake_root)
     assert got.schema.fieldNames() == SALES.fieldNames() + ["archivo"]
     assert got.first().cantidad is None
+
+
+def test_refresh_re_registers_views(spark, tiny_batches, lake_root):
+    b1, b2 = tiny_batches
+    lake.append_bronze(b1, lake_root)
+    lake.register_views(spark, lake_root)
+    lake.append_bronze(b2, lake_root)
+    jobs.refresh_gold(spark, lake_root)
+    assert spark.sql("SELECT count(*) FROM v_bronze_ventas").first()[0] == 9
+    assert spark.sql("SELECT count(*) FROM v_gold_reporte").first()[0] == 5

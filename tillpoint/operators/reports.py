@@ -468,6 +468,16 @@ def below_average_stores(gold: DataFrame) -> DataFrame:
     return rows.orderBy("ingresos_totales")
 
 
+def below_average(gold: DataFrame, grain: str = "cell") -> DataFrame:
+    """Below-mean rows of the gold report: per cell (the chain's original audit,
+    stores repeat) or per store (rolled up first)."""
+    if grain == "cell":
+        return below_average_cells(gold)
+    if grain == "store":
+        return below_average_stores(gold)
+    raise ValueError(f"unknown grain {grain!r}; use 'cell' or 'store'")
+
+
 BELOW_AVERAGE_STORES_SQL = """
 WITH s AS (
   SELECT tienda_id, sum(CAST(ingresos_totales AS DECIMAL(30,12))) AS r

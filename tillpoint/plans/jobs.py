@@ -40,9 +40,11 @@ from tillpoint.sources.lake import (
     append_bronze,
     check_bronze_schemas,
     publish_table,
+    register_views,
     scan_bronze,
     scan_gold,
     write_gold,
+    views_registered,
     write_reviews,
 )
 from tillpoint.sources.listing import bronze_files_to_read
@@ -52,8 +54,10 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame | None:
     """Rebuild the gold report from every raw batch file and publish it.
 
     Fails if a batch file's columns or types differ from the sales schema.
-    With no raw batch files the previous report stays as it was. Returns
-    the published report read back (``None`` if there is none at all).
+    With no raw batch files the previous report stays as it was. When the
+    lake's SQL views are registered in the session for this root, they are
+    registered again so that they show the new files and report. Returns the published
+    report read back (``None`` if there is none at all).
     """
     if not LakeFS(spark, root).exists(join_path(root, BRONZE_DIR)):
         return scan_gold(spark, root)
@@ -61,7 +65,10 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame | None:
     if not sales.inputFiles():
         return scan_gold(spark, root)
     check_bronze_schemas(spark, root)
-    return write_gold(gold_store_report(sales), root)
+    published = write_gold(gold_store_report(sales), root)
+    if views_registered(spark, root):
+        register_views(spark, root)
+    return published
 
 
 def refresh_reviews(

@@ -302,6 +302,17 @@ def write_reviews(reviews: DataFrame, root: str) -> DataFrame | None:
 VIEW_NAMES = ("v_bronze_ventas", "ventas_raw", "v_gold_reporte")
 
 
+# Lake root each session's views were last registered for.
+_VIEW_ROOTS: dict[int, str] = {}
+
+
+def views_registered(spark: SparkSession, root: str) -> bool:
+    """True when this session's lake views are registered for ``root``."""
+    return _VIEW_ROOTS.get(id(spark)) == root and all(
+        spark.catalog.tableExists(v) for v in VIEW_NAMES
+    )
+
+
 def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Register v_bronze_ventas, its alias ventas_raw, and v_gold_reporte.
 
@@ -316,6 +327,7 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     if gold is None:
         gold = spark.createDataFrame([], GOLD)
     gold.createOrReplaceTempView("v_gold_reporte")
+    _VIEW_ROOTS[id(spark)] = root
     return spark.sql(
         " UNION ALL ".join(
             f"SELECT '{v}' AS vista, count(*) AS filas FROM {v}" for v in VIEW_NAMES
