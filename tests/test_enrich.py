@@ -2,7 +2,6 @@
 
 import hashlib
 
-from pyspark.sql import functions as F
 
 from tests import stub_clients
 from tillpoint.operators import enrich

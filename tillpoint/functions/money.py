@@ -81,6 +81,20 @@ def as_amount_decimal(amount: Column | str) -> Column:
     return _col(amount).cast(AMOUNT_DECIMAL)
 
 
+def amount_ratio_rounded(numerator: Column, denominator: Column, digits: int) -> Column:
+    """Ratio of two amount decimals rounded half away from zero to ``digits`` places.
+
+    Works on the unscaled integers of the decimals, so the quotient is never
+    rounded twice. Null when the denominator is 0. Returns a double.
+    """
+    unit = F.lit(10**12).cast("decimal(13,0)")
+    n = (numerator.cast(AMOUNT_DECIMAL) * unit).cast("decimal(38,0)")
+    d = (denominator.cast("decimal(38,12)") * unit).cast("decimal(38,0)")
+    scale = 10**digits
+    q = idiv(F.abs(n) * (2 * scale) + F.abs(d), F.abs(d) * 2)
+    return F.when(d != 0, F.signum(n) * F.signum(d) * q / scale)
+
+
 def decimal_rounded(value: Column) -> Column:
     """Decimal rounded half away from zero to two decimals, as a double."""
     return F.round(value, 2).cast("double")

@@ -16,8 +16,10 @@ over tables registered under their own names, which tests compare with.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillpoint.functions.money import (
+    amount_ratio_rounded,
     as_amount_decimal,
     decimal_rounded,
     euros_rounded,
@@ -319,6 +321,47 @@ GROUP BY ALL
 """
 
 
+def store_hourly_baskets(sales: DataFrame) -> DataFrame:
+    """Per store and wall-clock hour: receipts, revenue and mean receipt amount.
+
+    Only lines with a ticket id and a valid sale time count. ``ingresos`` is
+    the exact revenue over priced lines (0 when none), ``tickets`` the
+    distinct receipts and ``importe_medio_ticket`` their ratio, rounded half
+    away from zero to cents. The per-receipt view of the hourly report.
+    """
+    rows = sales.where(F.col("ticket_id").isNotNull() & is_valid_time("timestamp"))
+    per_ticket = rows.groupBy(
+        "tienda_id", hour_of_day("timestamp", checked=True).alias("hora_dia"), "ticket_id"
+    ).agg(F.sum(line_mills()).alias("_mills"))
+    cells = per_ticket.groupBy("tienda_id", "hora_dia").agg(
+        F.coalesce(F.sum("_mills"), F.lit(0)).alias("_mills"), F.count(F.lit(1)).alias("tickets")
+    )
+    return cells.select(
+        "tienda_id",
+        "hora_dia",
+        "tickets",
+        mills_to_euros("_mills").alias("ingresos"),
+        mean_mills_rounded(F.col("_mills"), F.col("tickets")).alias("importe_medio_ticket"),
+    )
+
+
+STORE_HOURLY_BASKETS_SQL = """
+WITH s AS (
+  SELECT tienda_id, CAST(substr(timestamp, 12, 2) AS INTEGER) AS hora_dia,
+         count(DISTINCT ticket_id) AS t,
+         coalesce(sum(CAST(round(precio_unitario * 1000) AS BIGINT) * cantidad), 0) AS m
+  FROM ventas
+  WHERE ticket_id IS NOT NULL
+    AND regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT tienda_id, hora_dia, CAST(t AS BIGINT) AS tickets, CAST(m AS DOUBLE) / 1000 AS ingresos,
+       CAST(sign(m) * ((2 * abs(m) + 10 * t) // (20 * t)) AS DOUBLE) / 100 AS importe_medio_ticket
+FROM s
+"""
+
+
 def true_ticket_kpis(sales: DataFrame) -> DataFrame:
     """Headline figures from raw lines, counting each receipt once.
 
@@ -468,6 +511,34 @@ def below_average_stores(gold: DataFrame) -> DataFrame:
     return rows.orderBy("ingresos_totales")
 
 
+def category_mix_by_store(gold: DataFrame) -> DataFrame:
+    """Each gold row's share of its store's revenue, for the store drill-down.
+
+    ``cuota`` is the cell revenue over the store's total (stores grouped as
+    stored, null as one), as a fraction rounded half away from zero to four
+    decimals; null when the store total is 0. The store total comes from a
+    window partitioned by store, so each window holds one store's few rows.
+    """
+    value = as_amount_decimal("ingresos_totales")
+    store_total = F.sum(value).over(Window.partitionBy("tienda_id"))
+    share = amount_ratio_rounded(value, store_total, 4)
+    return gold.select("tienda_id", "categoria", "ingresos_totales", share.alias("cuota"))
+
+
+CATEGORY_MIX_BY_STORE_SQL = """
+WITH u AS (
+  SELECT tienda_id, categoria, ingresos_totales,
+         CAST(CAST(CAST(ingresos_totales AS VARCHAR) AS DECIMAL(30,12)) * 1000000000000 AS HUGEINT) AS n
+  FROM informe_tiendas
+), w AS (SELECT *, sum(n) OVER (PARTITION BY tienda_id) AS d FROM u)
+SELECT tienda_id, categoria, ingresos_totales,
+       CASE WHEN d = 0 THEN NULL
+            ELSE sign(n) * sign(d) * CAST((2 * abs(n) * 10000 + abs(d)) // (2 * abs(d)) AS DOUBLE) / 10000
+       END AS cuota
+FROM w
+"""
+
+
 def below_average(gold: DataFrame, grain: str = "cell") -> DataFrame:
     """Below-mean rows of the gold report: per cell (the chain's original audit,
     stores repeat) or per store (rolled up first)."""

@@ -74,6 +74,10 @@ def daily_store_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_store_category_sales(_sales(spark, folder))
 
 
+def store_hourly_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_hourly_baskets(_sales(spark, folder))
+
+
 def true_ticket_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.true_ticket_kpis(_sales(spark, folder))
 
@@ -109,6 +113,10 @@ def store_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_ranking(_gold(spark, folder))
 
 
+def category_mix_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_mix_by_store(_gold(spark, folder))
+
+
 def below_average_cells(spark: SparkSession, folder: str) -> DataFrame:
     return reports.below_average_cells(_gold(spark, folder))
 
