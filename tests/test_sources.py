@@ -55,3 +55,11 @@ def test_listing_filters(spark):
     assert read == ["bronze/.parquet", "bronze/a.parquet", "bronze/n/b.parquet"]
     glob = sorted(r.clave for r in listing.glob_files_to_read(df).collect())
     assert glob == ["bronze/a.parquet"]
+
+
+def test_generator_default_inventory(spark):
+    df = synth.generate_sales(spark, n_tickets=500, seed=1)
+    cats = {r.categoria for r in df.select("categoria").distinct().collect()}
+    assert cats == set(synth.DEFAULT_INVENTORY)
+    for r in df.select("producto", "categoria").distinct().collect():
+        assert r.producto in synth.DEFAULT_INVENTORY[r.categoria]

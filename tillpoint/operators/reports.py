@@ -181,15 +181,15 @@ FROM s
 """
 
 
-def sales_by_hour(sales: DataFrame, skip_bad: bool = False) -> DataFrame:
+def sales_by_hour(sales: DataFrame, skip_bad: bool = False, ts_col: str = "timestamp") -> DataFrame:
     """Revenue per wall-clock hour of day (0-23), pooled over all dates.
 
     Null times form one row with a null hour. A non-null time that is not a
     valid 'yyyy-MM-dd HH:mm:ss' fails the query, or is left out when
     ``skip_bad`` is set. Revenue is unrounded, null for an hour without
-    priced lines.
+    priced lines. ``ts_col`` names the column holding the sale time.
     """
-    ts = F.col("timestamp")
+    ts = F.col(ts_col)
     if skip_bad:
         rows = sales.where(ts.isNull() | is_valid_time(ts))
         hour = hour_of_day(ts, checked=True)
@@ -389,13 +389,17 @@ FROM ventas
 # ---------------------------------------------------------------------------
 
 
-def dashboard_kpis(gold: DataFrame) -> DataFrame:
+def dashboard_kpis(gold: DataFrame, formatted: bool = False) -> DataFrame:
     """The dashboard's three headline figures from the gold report.
 
     Total revenue (0 for an empty report), the sum of per-cell receipt
     counts (a receipt touching several categories counts once per category)
     and distinct stores exactly as stored, null counting as one.
+    ``formatted`` gives the display strings instead (see
+    :func:`dashboard_kpis_formatted`).
     """
+    if formatted:
+        return dashboard_kpis_formatted(gold)
     per_store = gold.groupBy("tienda_id").agg(
         F.sum(as_amount_decimal("ingresos_totales")).alias("_rev"),
         F.sum("total_tickets").alias("_tickets"),
