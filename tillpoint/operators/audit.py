@@ -297,7 +297,7 @@ def late_receipts(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
         .distinct()
     )
     files = (
-        receipts.select("archivo")
+        sales.select("archivo")
         .distinct()
         .select("archivo", upload_time_text("archivo").alias("_up"))
         .select("archivo", wall_clock_seconds("_up").alias("_up_secs"))
@@ -374,30 +374,38 @@ def _reconcile_legacy(sales: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def _reconcile_cell(sales: DataFrame, gold: DataFrame) -> DataFrame:
-    raw = (
-        sales.groupBy("tienda_id", "categoria")
-        .agg(F.coalesce(F.sum(line_mills()), F.lit(0)).alias("_mills"))
-        .withColumn("_raw", F.lit(True))
-        .alias("r")
+    # Both sides are stacked and grouped on (store, category): grouping
+    # matches nulls with nulls, and the raw side is partially aggregated
+    # before the single shuffle, so no separate join exchange is needed.
+    raw = sales.select(
+        "tienda_id",
+        "categoria",
+        line_mills().alias("_mills"),
+        F.lit(1).alias("_raw"),
+        F.lit(None).cast("double").alias("_gold"),
+        F.lit(None).cast("decimal(30,12)").alias("_gold_dec"),
     )
-    cells = gold.select(
-        "tienda_id", "categoria", "ingresos_totales", F.lit(True).alias("_gold")
-    ).alias("g")
-    cond = F.col("r.tienda_id").eqNullSafe(F.col("g.tienda_id")) & F.col("r.categoria").eqNullSafe(
-        F.col("g.categoria")
+    stored = gold.select(
+        "tienda_id",
+        "categoria",
+        F.lit(None).cast("long").alias("_mills"),
+        F.lit(0).alias("_raw"),
+        F.col("ingresos_totales").alias("_gold"),
+        as_amount_decimal("ingresos_totales").alias("_gold_dec"),
     )
-    joined = raw.join(cells, cond, "full_outer")
-    on_raw = F.col("r._raw").isNotNull()
-    raw_amount = F.coalesce(F.col("r._mills"), F.lit(0)).cast("decimal(22,0)") * F.lit(0.001).cast(
-        "decimal(3,3)"
+    cells = raw.unionByName(stored).groupBy("tienda_id", "categoria").agg(
+        F.coalesce(F.sum("_mills"), F.lit(0)).alias("_mills"),
+        F.max("_raw").alias("_raw"),
+        F.max("_gold").alias("guardado_en_gold"),
+        F.sum("_gold_dec").alias("_gold_dec"),
     )
-    gold_amount = F.coalesce(as_amount_decimal("g.ingresos_totales"), F.lit(0))
-    return joined.select(
-        F.when(on_raw, F.col("r.tienda_id")).otherwise(F.col("g.tienda_id")).alias("tienda_id"),
-        F.when(on_raw, F.col("r.categoria")).otherwise(F.col("g.categoria")).alias("categoria"),
-        F.when(on_raw, euros_rounded(F.col("r._mills"))).alias("calculado_desde_bronze"),
-        F.col("g.ingresos_totales").alias("guardado_en_gold"),
-        decimal_rounded(raw_amount - gold_amount).alias("diferencia"),
+    raw_amount = F.col("_mills").cast("decimal(22,0)") * F.lit(0.001).cast("decimal(3,3)")
+    return cells.select(
+        "tienda_id",
+        "categoria",
+        F.when(F.col("_raw") == 1, euros_rounded("_mills")).alias("calculado_desde_bronze"),
+        "guardado_en_gold",
+        decimal_rounded(raw_amount - F.coalesce(F.col("_gold_dec"), F.lit(0))).alias("diferencia"),
     )
 
 
