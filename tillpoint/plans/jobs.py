@@ -50,10 +50,12 @@ from tillpoint.sources.lake import (
 from tillpoint.sources.listing import bronze_files_to_read
 
 
-def refresh_gold(spark: SparkSession, root: str) -> DataFrame | None:
+def refresh_gold(spark: SparkSession, root: str, check_schemas: bool = True) -> DataFrame | None:
     """Rebuild the gold report from every raw batch file and publish it.
 
-    Fails if a batch file's columns or types differ from the sales schema.
+    Fails if a batch file's columns or types differ from the sales schema
+    (``check_schemas=False`` skips reading every file's footer, for layers
+    whose writers are trusted, such as ones fed only by ``append_bronze``).
     With no raw batch files the previous report stays as it was. When the
     lake's SQL views are registered in the session for this root, they are
     registered again so that they show the new files and report. Returns the published
@@ -64,7 +66,8 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame | None:
     sales = scan_bronze(spark, root)
     if not sales.inputFiles():
         return scan_gold(spark, root)
-    check_bronze_schemas(spark, root)
+    if check_schemas:
+        check_bronze_schemas(spark, root)
     published = write_gold(gold_store_report(sales), root)
     if views_registered(spark, root):
         register_views(spark, root)
