@@ -63,3 +63,59 @@ def test_generator_default_inventory(spark):
     assert cats == set(synth.DEFAULT_INVENTORY)
     for r in df.select("producto", "categoria").distinct().collect():
         assert r.producto in synth.DEFAULT_INVENTORY[r.categoria]
+
+
+def _spark_xxhash64(values, seed=42):
+    """Spark's xxhash64 over a row of values: each column's hash seeds the next."""
+    import struct
+
+    import xxhash
+
+    h = seed
+    for v in values:
+        if isinstance(v, tuple):
+            kind, x = v
+            data = struct.pack("<i", x) if kind == "int" else struct.pack("<q", x)
+        else:
+            data = v.encode("utf-8")
+        h = xxhash.xxh64_intdigest(data, seed=h % (1 << 64))
+    return h - (1 << 64) if h >= 1 << 63 else h
+
+
+def _brute_force_sales(catalog_rows, n_tickets, seed, as_of, n_stores, id_low, id_high):
+    """Row-by-row version of the generator's draws, written independently."""
+    from datetime import datetime, timedelta
+
+    by_cat = {}
+    for p, c in catalog_rows:
+        by_cat.setdefault(c, set()).add(p)
+    cats = sorted(by_cat)
+    prods = {c: sorted(by_cat[c]) for c in cats}
+
+    def draw(name, m, *keys):
+        return _spark_xxhash64([("int", seed), name, *keys]) % m
+
+    now = datetime.strptime(as_of, "%Y-%m-%d %H:%M:%S")
+    rows = []
+    for t in range(n_tickets):
+        k = ("long", t)
+        store = f"TIENDA_{draw('store', n_stores, k) + 1:02d}"
+        ticket = draw("id", id_high - id_low + 1, k) + id_low
+        when = (now - timedelta(minutes=draw("time", 1441, k))).strftime("%Y-%m-%d %H:%M:%S")
+        for line in range(1, draw("lines", 15, k) + 2):
+            lk = (k, ("int", line))
+            cat = cats[draw("category", len(cats), *lk)]
+            prod = prods[cat][_spark_xxhash64([("int", seed), "product", *lk]) % len(prods[cat])]
+            price = (draw("price", 2451, *lk) + 50) / 100
+            qty = draw("quantity", 6, *lk) + 1
+            rows.append((ticket, when, store, cat, prod, price, qty))
+    return rows
+
+
+def test_generator_matches_brute_force(spark):
+    catalog_rows = [("A1", "A"), ("A2", "A"), ("B1", "B"), ("B2", "B"), ("B3", "B"), ("Ñu", "Ü")]
+    catalog = spark.createDataFrame(catalog_rows, "producto string, categoria string")
+    got = synth.generate_sales(spark, catalog, 300, seed=5, as_of="2026-03-29 01:30:00",
+                               n_stores=12, id_low=100, id_high=999, num_partitions=3)
+    want = _brute_force_sales(catalog_rows, 300, 5, "2026-03-29 01:30:00", 12, 100, 999)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
