@@ -198,6 +198,19 @@ def quarantine_report(sales: DataFrame) -> DataFrame:
     )
 
 
+_QUARANTINE_REASON_SQL = r"""
+CASE WHEN ticket_id IS NULL THEN 'ticket_nulo'
+     WHEN NOT coalesce(""" + _VALID_TIME_SQL + r""", false) THEN 'fecha_invalida'
+     WHEN tienda_id IS NULL OR regexp_full_match(tienda_id, '[\s\x{85}\x{1c}-\x{1f}\p{Z}]*')
+         THEN 'tienda_nula'
+     WHEN producto IS NULL OR regexp_full_match(producto, '[\s\x{85}\x{1c}-\x{1f}\p{Z}]*')
+         THEN 'producto_nulo'
+     WHEN precio_unitario IS NULL OR precio_unitario <= 0 THEN 'precio_invalido'
+     WHEN cantidad IS NULL OR cantidad <= 0 THEN 'cantidad_invalida'
+END"""
+
+QUARANTINE_INVALID_LINES_SQL = f"SELECT *, {_QUARANTINE_REASON_SQL} AS motivo FROM ventas"
+
 QUARANTINE_REPORT_SQL = rf"""
 SELECT archivo,
        CASE WHEN ticket_id IS NULL THEN 'ticket_nulo'

@@ -110,3 +110,27 @@ def review_records(responses: DataFrame, as_of: str | None = None) -> DataFrame:
         strip_ws("respuesta").alias("review_cliente"),
         F.lit(REVIEW_SOURCE).alias("fuente"),
     )
+
+
+REVIEW_RECORDS_SQL = r"""
+SELECT '2026-12-01 00:00:00' AS fecha_review, producto, categoria,
+       regexp_replace(respuesta,
+           '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$',
+           '', 'g') AS review_cliente,
+       'AI_Generated' AS fuente
+FROM respuestas_ia WHERE error IS NULL AND respuesta IS NOT NULL
+"""
+
+REVIEW_PROMPTS_SQL = """
+WITH top AS (
+  SELECT producto, categoria, CAST(count(*) AS BIGINT) AS total FROM ventas
+  GROUP BY producto, categoria
+  ORDER BY total DESC, producto ASC NULLS LAST, categoria ASC NULLS LAST LIMIT 5
+)
+SELECT producto, categoria, total,
+       'Eres cliente habitual de un supermercado. Escribe una reseña breve y favorable, '
+       || 'de 15 palabras como máximo, del producto «' || coalesce(producto, '')
+       || '» de la categoría «' || coalesce(categoria, '') || '», explicando por qué te gusta.'
+           AS prompt
+FROM top
+"""
