@@ -438,6 +438,20 @@ def dashboard_kpis_formatted(gold: DataFrame) -> DataFrame:
     )
 
 
+DASHBOARD_KPIS_FORMATTED_SQL = """
+WITH s AS (
+  SELECT coalesce(sum(CAST(CAST(ingresos_totales AS VARCHAR) AS DECIMAL(30,12))), 0) AS r,
+         coalesce(sum(total_tickets), 0) AS t,
+         count(DISTINCT tienda_id) + max(CASE WHEN tienda_id IS NULL THEN 1 ELSE 0 END) AS n
+  FROM informe_tiendas
+)
+SELECT format('{:,.2f}', CAST(round(r, 2) AS DECIMAL(38,2))) || ' €' AS ingresos_totales,
+       format('{:,}', CAST(t AS BIGINT)) AS tickets_procesados,
+       CAST(CAST(n AS BIGINT) AS VARCHAR) AS tiendas_activas
+FROM s
+"""
+
+
 def store_list(gold: DataFrame) -> DataFrame:
     """Distinct stores in the gold report, ascending, null last."""
     return gold.select("tienda_id").distinct().orderBy(F.asc_nulls_last("tienda_id"))
