@@ -164,3 +164,21 @@ def test_refresh_re_registers_views(spark, tiny_batches, lake_root):
     jobs.refresh_gold(spark, lake_root)
     assert spark.sql("SELECT count(*) FROM v_bronze_ventas").first()[0] == 9
     assert spark.sql("SELECT count(*) FROM v_gold_reporte").first()[0] == 5
+
+
+def test_keys_with_spaces_and_signs_are_exact(spark, tiny_batches, tmp_path):
+    b1, _ = tiny_batches
+    root = str(tmp_path / "my lake+1")
+    os.makedirs(f"{root}/bronze/nodo a", exist_ok=True)
+    b1.toPandas().astype({"ticket_id": "Int64", "cantidad": "Int64"}).to_parquet(
+        f"{root}/bronze/nodo a/ventas 50%+x.parquet", index=False)
+    keys = {r.archivo for r in lake.scan_bronze(spark, root).select("archivo").distinct().collect()}
+    assert keys == {"bronze/nodo a/ventas 50%+x.parquet"}
+
+
+def test_refresh_over_odd_key_names(spark, tiny_batches, tmp_path):
+    b1, b2 = tiny_batches
+    root = str(tmp_path / "lake 2+b%20c")
+    lake.append_bronze(b1, root)
+    lake.append_bronze(b2, root)
+    assert jobs.refresh_gold(spark, root).count() == 5

@@ -32,7 +32,11 @@ class LakeFS:
     def qualified_forms(self, path: str) -> list[str]:
         """The spellings a qualified path can take in file listings."""
         q = self._fs.makeQualified(self._path(path))
-        return sorted({q.toUri().toString(), q.toString()}, key=len, reverse=True)
+        plain = q.toString()
+        forms = {plain}
+        if plain.startswith("file:/") and not plain.startswith("file:///"):
+            forms.add("file:///" + plain[len("file:/"):].lstrip("/"))
+        return sorted(forms, key=len, reverse=True)
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))

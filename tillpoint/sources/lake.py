@@ -50,8 +50,12 @@ class SchemaMismatchError(ValueError):
 
 
 def _file_key(spark: SparkSession, root: str):
-    """Column with each row's file path relative to the lake root."""
-    path = F.col("_metadata.file_path")
+    """Column with each row's file path relative to the lake root.
+
+    Spark reports file paths percent-encoded; they are decoded exactly (a
+    literal '+' is protected first, as URL decoding would turn it into a space).
+    """
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     key = path
     for form in LakeFS(spark, root).qualified_forms(root):
         prefix = form.rstrip("/") + "/"
@@ -126,13 +130,27 @@ def _arrow_type_name(t) -> str:
 
 
 def _arrow_uri(uri: str) -> str:
+    """A file URI as pyarrow's file systems expect it (file:///..., s3://...)."""
     if uri.startswith("file:/") and not uri.startswith("file:///"):
-        return "file:///" + uri[len("file:/"):].lstrip("/")
+        uri = "file:///" + uri[len("file:/"):].lstrip("/")
     if uri.startswith("s3a://"):
-        return "s3://" + uri[len("s3a://"):]
+        uri = "s3://" + uri[len("s3a://"):]
     return uri
 
 
+def _arrow_open(uri: str):
+    """(pyarrow file system, path) for a raw (not percent-encoded) file URI,
+    as Spark's binary file listing gives it."""
+    from urllib.parse import quote
+
+    import pyarrow.fs as pafs
+
+    uri = _arrow_uri(uri)
+    if uri.startswith("file://"):
+        return pafs.LocalFileSystem(), uri[len("file://"):]
+    return pafs.FileSystem.from_uri(quote(uri, safe=":/?#[]@!$&'()*+,;="))
+
+
 def bronze_schema_problems(spark: SparkSession, root: str) -> DataFrame:
     """Raw batch files whose own columns or types differ from the sales schema.
 
@@ -150,13 +168,12 @@ def bronze_schema_problems(spark: SparkSession, root: str) -> DataFrame:
     )
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         for pdf in batches:
             problems = []
             for uri in pdf["path"]:
-                fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
+                fs, path = _arrow_open(uri)
                 have = {f.name: _arrow_type_name(f.type) for f in pq.read_schema(path, filesystem=fs)}
                 issues = [f"missing column {c}" for c in want if c not in have]
                 issues += [
