@@ -182,3 +182,16 @@ def test_refresh_over_odd_key_names(spark, tiny_batches, tmp_path):
     lake.append_bronze(b1, root)
     lake.append_bronze(b2, root)
     assert jobs.refresh_gold(spark, root).count() == 5
+
+
+def test_write_quarantine_split_and_replace(spark, tiny, dirty, lake_root):
+    from tillpoint.operators.audit import quarantine_invalid_lines
+
+    clean, held = jobs.write_quarantine(quarantine_invalid_lines(tiny), lake_root)
+    assert clean.count() == 9 and held.count() == 0
+    assert "motivo" not in clean.columns and "motivo" in held.columns
+    clean, held = jobs.write_quarantine(quarantine_invalid_lines(dirty), lake_root)
+    assert clean.count() == 0
+    assert sorted(r.motivo for r in held.collect()) == [
+        "cantidad_invalida", "cantidad_invalida", "precio_invalido", "precio_invalido",
+        "precio_invalido", "ticket_nulo"]

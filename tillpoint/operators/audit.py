@@ -19,7 +19,10 @@ from tillpoint.functions.money import (
 )
 from tillpoint.functions.times import is_bad_time, is_valid_time, sale_date, wall_clock_seconds
 from tillpoint.schemas import SALES_COLUMNS, SALES_WITH_FILE_COLUMNS
-from tillpoint.sources.fs import checkpointed
+from tillpoint.sources.fs import broadcast_if_small, checkpointed
+
+# Largest per-file table (one row per batch file) broadcast to the raw lines.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def bronze_row_count(sales: DataFrame) -> DataFrame:
@@ -470,7 +473,8 @@ def reuploaded_batches(sales: DataFrame, listing: DataFrame) -> DataFrame:
     a candidate copy set, whose earliest member (by upload time in the
     listing, then key) is the original. The per-file table (one row per
     file) and the candidates are checkpointed, as several steps read them.
-    Every candidate is then verified
+    The result (one row per copy) is checkpointed too, so callers can
+    broadcast it. Every candidate is then verified
     exactly against its original only, row group by row group, so the
     result never rests on a hash and no pairs within a set are formed.
     """
@@ -500,7 +504,8 @@ def reuploaded_batches(sales: DataFrame, listing: DataFrame) -> DataFrame:
         .where(F.col("archivo") != F.col("archivo_original"))
         .select(F.col("archivo").alias("archivo_repetido"), "archivo_original", "filas")
     )
-    return candidates.join(_verify_copies(sales, candidates), "archivo_repetido", "left_anti")
+    bad = _verify_copies(sales, candidates)
+    return checkpointed(candidates.join(bad, "archivo_repetido", "left_anti"))
 
 
 def _null_safe_row(columns: list[str]) -> list[Column]:
@@ -521,10 +526,13 @@ def _verify_copies(sales: DataFrame, candidates: DataFrame) -> DataFrame:
     original's groups.
     """
     pairs = candidates.select("archivo_repetido", "archivo_original")
-    keys = (
-        pairs.select(F.col("archivo_repetido").alias("archivo"))
-        .unionByName(pairs.select(F.col("archivo_original").alias("archivo")))
-        .distinct()
+    keys = broadcast_if_small(
+        checkpointed(
+            pairs.select(F.col("archivo_repetido").alias("archivo"))
+            .unionByName(pairs.select(F.col("archivo_original").alias("archivo")))
+            .distinct()
+        ),
+        MAX_BROADCAST_FILES,
     )
     groups = checkpointed(
         sales.join(keys, "archivo", "left_semi")

@@ -34,9 +34,10 @@ from tillpoint.schemas import (
     SALES,
     SALES_COLUMNS,
 )
-from tillpoint.sources.fs import LakeFS, join_path
+from tillpoint.sources.fs import LakeFS, join_path, run_id
 from tillpoint.sources.lake import (
     _file_key,
+    _swap_in,
     append_bronze,
     check_bronze_schemas,
     publish_table,
@@ -188,13 +189,36 @@ def dashboard_read(spark: SparkSession, root: str, store: str | None = None) ->
 def write_quarantine(flagged: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write usable lines and quarantined lines (with ``motivo``) as two tables.
 
-    Returns both tables read back; together they hold every input line.
+    One pass: the flagged lines are written once to staging, partitioned by
+    whether they are quarantined, and each partition folder is then swapped
+    in as its own table (previous versions move to ``_history``). Returns
+    both tables read back; together they hold every input line.
     """
-    usable = flagged.where(F.col("motivo").isNull()).drop("motivo")
-    held = flagged.where(F.col("motivo").isNotNull())
-    clean = publish_table(usable, root, CLEAN_LINES_DIR, usable.schema)
-    quarantined = publish_table(held, root, QUARANTINE_DIR, held.schema)
-    return clean, quarantined
+    spark = flagged.sparkSession
+    fs = LakeFS(spark, root)
+    rid = run_id()
+    staging = join_path(root, "_staging", f"silver-{rid}")
+    try:
+        flagged.withColumn("cuarentena", F.col("motivo").isNotNull()).write.partitionBy(
+            "cuarentena"
+        ).parquet(staging)
+    except Exception:
+        if fs.exists(staging):
+            fs.delete_own(staging)
+        raise
+    clean_schema = flagged.drop("motivo").schema
+    for held, table, schema in (
+        (False, CLEAN_LINES_DIR, clean_schema),
+        (True, QUARANTINE_DIR, flagged.schema),
+    ):
+        part = join_path(staging, f"cuarentena={'true' if held else 'false'}")
+        if not fs.exists(part):
+            spark.createDataFrame([], schema).write.parquet(part)
+        _swap_in(fs, root, table, part, rid)
+    return (
+        spark.read.schema(clean_schema).parquet(join_path(root, CLEAN_LINES_DIR)),
+        spark.read.schema(flagged.schema).parquet(join_path(root, QUARANTINE_DIR)),
+    )
 
 
 def refresh_clean_gold(

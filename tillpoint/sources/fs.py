@@ -65,17 +65,32 @@ class LakeFS:
 
 
 def checkpointed(df):
-    """``df`` materialised with a reliable checkpoint, cutting its lineage.
+    """``df`` written once as a Parquet table and read back, cutting its lineage.
 
     Used for small intermediate tables that several later steps read, so
-    they are computed once. The checkpoint lands in the session's
+    they are computed once (one job) and carry file-size statistics for
+    join planning. The table goes to a new folder inside the session's
     checkpoint folder (``spark.checkpoint.dir``); without one, ``df`` is
     returned unchanged and is simply recomputed where it is used.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = join_path(base, "tables", run_id())
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is an action, so use this on small, materialised tables (for
+    example checkpointed ones); beyond the limit the table joins by shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def run_id() -> str:
