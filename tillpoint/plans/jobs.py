@@ -36,8 +36,8 @@ from tillpoint.schemas import (
 )
 from tillpoint.sources.fs import LakeFS, join_path, run_id
 from tillpoint.sources.lake import (
-    _file_key,
-    _swap_in,
+    file_key,
+    swap_in,
     append_bronze,
     check_bronze_schemas,
     publish_table,
@@ -214,7 +214,7 @@ def write_quarantine(flagged: DataFrame, root: str) -> tuple[DataFrame, DataFram
         part = join_path(staging, f"cuarentena={'true' if held else 'false'}")
         if not fs.exists(part):
             spark.createDataFrame([], schema).write.parquet(part)
-        _swap_in(fs, root, table, part, rid)
+        swap_in(fs, root, table, part, rid)
     return (
         spark.read.schema(clean_schema).parquet(join_path(root, CLEAN_LINES_DIR)),
         spark.read.schema(flagged.schema).parquet(join_path(root, QUARANTINE_DIR)),
@@ -268,6 +268,6 @@ def incremental_gold_merge(
         planned = state.planned_files(run)
     keys = [r.clave for r in planned.collect()]
     lines = spark.read.schema(SALES).parquet(*[join_path(root, k) for k in keys])
-    lines = lines.select(*SALES_COLUMNS, _file_key(spark, root).alias("archivo"))
+    lines = lines.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
     cells = state.fold(lines, run)
     return write_gold(cells_to_gold(cells), root, GOLD_DIR)

@@ -49,7 +49,7 @@ class SchemaMismatchError(ValueError):
 # ---------------------------------------------------------------------------
 
 
-def _file_key(spark: SparkSession, root: str):
+def file_key(spark: SparkSession, root: str):
     """Column with each row's file path relative to the lake root.
 
     Spark reports file paths percent-encoded; they are decoded exactly (a
@@ -78,7 +78,7 @@ def scan_bronze(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.parquet")
         .parquet(path)
     )
-    return df.select(*SALES_COLUMNS, _file_key(spark, root).alias("archivo"))
+    return df.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
 
 
 def scan_glob(spark: SparkSession, root: str, pattern: str = "bronze/*.parquet") -> DataFrame:
@@ -93,7 +93,7 @@ def scan_glob(spark: SparkSession, root: str, pattern: str = "bronze/*.parquet")
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], SALES_WITH_FILE)
-    return df.select(*SALES_COLUMNS, _file_key(spark, root).alias("archivo"))
+    return df.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
 
 
 def scan_table(spark: SparkSession, root: str, table: str, schema) -> DataFrame | None:
@@ -129,7 +129,7 @@ def _arrow_type_name(t) -> str:
     return str(t)
 
 
-def _arrow_uri(uri: str) -> str:
+def arrow_uri(uri: str) -> str:
     """A file URI as pyarrow's file systems expect it (file:///..., s3://...)."""
     if uri.startswith("file:/") and not uri.startswith("file:///"):
         uri = "file:///" + uri[len("file:/"):].lstrip("/")
@@ -145,7 +145,7 @@ def _arrow_open(uri: str):
 
     import pyarrow.fs as pafs
 
-    uri = _arrow_uri(uri)
+    uri = arrow_uri(uri)
     if uri.startswith("file://"):
         return pafs.LocalFileSystem(), uri[len("file://"):]
     return pafs.FileSystem.from_uri(quote(uri, safe=":/?#[]@!$&'()*+,;="))
@@ -264,7 +264,7 @@ def _stage(df: DataFrame, root: str, table: str) -> tuple[LakeFS, str, str]:
     return fs, staging, rid
 
 
-def _swap_in(fs: LakeFS, root: str, table: str, staging: str, rid: str) -> None:
+def swap_in(fs: LakeFS, root: str, table: str, staging: str, rid: str) -> None:
     """Replace the table with the staged one; the old one moves to ``_history``."""
     target = join_path(root, table)
     backup = join_path(root, "_history", table, rid)
@@ -286,7 +286,7 @@ def publish_table(df: DataFrame, root: str, table: str, schema) -> DataFrame:
     as it was. Returns the published table read back.
     """
     fs, staging, rid = _stage(df, root, table)
-    _swap_in(fs, root, table, staging, rid)
+    swap_in(fs, root, table, staging, rid)
     return df.sparkSession.read.schema(schema).parquet(join_path(root, table))
 
 
@@ -308,7 +308,7 @@ def write_reviews(reviews: DataFrame, root: str) -> DataFrame | None:
     if spark.read.parquet(staging).isEmpty():
         fs.delete_own(staging)
         return scan_reviews(spark, root)
-    _swap_in(fs, root, REVIEWS_DIR, staging, rid)
+    swap_in(fs, root, REVIEWS_DIR, staging, rid)
     return spark.read.schema(REVIEWS).parquet(join_path(root, REVIEWS_DIR))
 
 
