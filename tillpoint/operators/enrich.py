@@ -134,3 +134,31 @@ SELECT producto, categoria, total,
            AS prompt
 FROM top
 """
+
+
+def reviews_with_sales(reviews: DataFrame, sales: DataFrame) -> DataFrame:
+    """Stored reviews next to their product's line count in the raw layer.
+
+    For the dashboard's review panel: each review row (repeats kept) with
+    ``lineas``, the number of raw lines whose (producto, categoria) pair
+    equals the review's exactly, 0 when the product has none. Lines are
+    counted per pair first, so only one row per pair meets the reviews.
+    """
+    counts = sales.groupBy("producto", "categoria").agg(F.count(F.lit(1)).alias("lineas"))
+    joined = reviews.join(counts, ["producto", "categoria"], "left")
+    return joined.select(
+        "fecha_review",
+        "producto",
+        "categoria",
+        "review_cliente",
+        F.coalesce("lineas", F.lit(0)).alias("lineas"),
+    )
+
+
+REVIEWS_WITH_SALES_SQL = f"""
+WITH r AS ({REVIEW_RECORDS_SQL}),
+c AS (SELECT producto, categoria, count(*) AS n FROM ventas GROUP BY ALL)
+SELECT r.fecha_review, r.producto, r.categoria, r.review_cliente,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS lineas
+FROM r LEFT JOIN c ON c.producto = r.producto AND c.categoria = r.categoria
+"""

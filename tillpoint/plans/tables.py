@@ -231,6 +231,14 @@ def review_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reviews_with_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows made from the logged model replies, with their products' line counts."""
+    reviews = enrich.review_records(
+        read_table(spark, folder, "respuestas_ia"), as_of="2026-12-01 00:00:00"
+    )
+    return enrich.reviews_with_sales(reviews, _sales(spark, folder))
+
+
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line tagged with its quarantine reason (see ``plans.jobs.write_quarantine``)."""
     return audit.quarantine_invalid_lines(_sales(spark, folder))
