@@ -135,3 +135,24 @@ def test_clean_report_merges_label_variants(spark):
     ]
     got = sorted(tuple(r) for r in cleaning.clean_gold_store_report(frame(spark, data), cat, listing).collect())
     assert got == [("TIENDA_01", "Alimentación Fresca", 9.0, 2), ("TIENDA_01", "Otra", 6.0, 1)]
+
+
+def test_price_outliers_against_brute_force(spark):
+    import statistics
+
+    data = [(i, "2024-03-01 09:00:00", "T", "C", p, price, 1, "f")
+            for i, (p, price) in enumerate(
+                [("Leche", 1.0), ("Leche", 1.2), ("Leche", 0.9), ("Leche", 9999.99), ("Leche", 1.1),
+                 ("Pan", 2.0), ("Pan", 25.0), ("Pan", 2.1), ("Pan", -3.0), ("Pan", 19.0),
+                 ("Vino", None), ("Vino", 8.0), (None, 1.0), (None, 50.0), (None, 2.0)])]
+    df = frame(spark, data)
+    got = sorted((r.producto or "", r.precio_unitario, r.mediana_producto)
+                 for r in audit.price_outliers(df).collect())
+    by_product = {}
+    for r in data:
+        if r[5] is not None and r[5] > 0 and r[4] is not None:
+            by_product.setdefault(r[4], []).append(r[5])
+    medians = {k: statistics.median_low(sorted(v)) for k, v in by_product.items()}
+    want = sorted((r[4], r[5], medians[r[4]]) for r in data
+                  if r[4] in medians and r[5] is not None and r[5] > 10 * medians[r[4]])
+    assert got == want == [("Leche", 9999.99, 1.1), ("Pan", 25.0, 2.1)]

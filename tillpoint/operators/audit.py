@@ -23,6 +23,8 @@ from tillpoint.sources.fs import broadcast_if_small, checkpointed
 
 # Largest per-file table (one row per batch file) broadcast to the raw lines.
 MAX_BROADCAST_FILES = 1_000_000
+# Largest per-label table (one row per distinct product label) broadcast to the raw lines.
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def bronze_row_count(sales: DataFrame) -> DataFrame:
@@ -230,6 +232,30 @@ FROM ventas GROUP BY 1, 2 HAVING motivo IS NOT NULL
 """
 
 
+def price_outliers(sales: DataFrame, factor: float = 10.0, accuracy: int = 10_000) -> DataFrame:
+    """Lines whose unit price is more than ``factor`` times their product's median.
+
+    Catches keying errors such as 9999.99. The median is taken per product
+    label as stored, over its positive prices, with ``percentile_approx``: a
+    mergeable sketch of bounded size per product (exact for products with
+    fewer lines than ``accuracy``), so a product holding a large share of
+    all lines is never gathered in one task. The per-product medians are
+    written once and broadcast behind a size check, so lines are never
+    shuffled by product. Lines without a product label are not judged.
+    Output: the lines with ``mediana_producto``.
+    """
+    medians = (
+        sales.where((F.col("precio_unitario") > 0) & F.col("producto").isNotNull())
+        .groupBy("producto")
+        .agg(F.percentile_approx("precio_unitario", 0.5, accuracy).alias("mediana_producto"))
+    )
+    medians = broadcast_if_small(checkpointed(medians), MAX_BROADCAST_LABELS)
+    joined = sales.join(medians, "producto")
+    return joined.where(
+        F.col("precio_unitario") > F.col("mediana_producto") * F.lit(factor)
+    ).select(*sales.columns, "mediana_producto")
+
+
 def ticket_id_collisions(sales: DataFrame) -> DataFrame:
     """Receipt numbers seen with more than one (store, sale time) pair.
 

@@ -156,6 +156,10 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.quarantine_report(_sales(spark, folder))
 
 
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.price_outliers(_sales(spark, folder))
+
+
 def ticket_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ticket_id_collisions(_sales(spark, folder))
 
