@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.labels import is_blank
 from tillpoint.functions.money import (
     as_amount_decimal,
+    round_half_away,
     decimal_rounded,
     euros_rounded,
     line_mills,
@@ -326,31 +327,43 @@ def upload_time_text(archivo: Column | str = "archivo") -> Column:
     return F.when(stamp != "", text)
 
 
+def upload_times(sales: DataFrame) -> DataFrame:
+    """One row per batch file: ``archivo``, ``_up_secs`` (upload wall-clock
+    seconds, null without the key pattern) and ``fecha_subida`` (upload date).
+
+    Written once (one row per file) and broadcast when small: the key
+    patterns run once per file, and filters on these columns can never be
+    pushed down into a scan of the raw lines.
+    """
+    files = (
+        sales.select("archivo")
+        .distinct()
+        .select("archivo", upload_time_text("archivo").alias("_up"))
+        .select(
+            "archivo",
+            wall_clock_seconds("_up").alias("_up_secs"),
+            F.substring("_up", 1, 10).alias("fecha_subida"),
+        )
+    )
+    return broadcast_if_small(checkpointed(files), MAX_BROADCAST_FILES)
+
+
 def late_receipts(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
     """Receipts that reached the raw layer more than a day after the sale.
 
-    The upload time is read from the batch key, once per distinct file;
-    both times are store wall-clock readings, so the delay is plain clock
-    arithmetic. ``retraso_minutos`` is the delay in whole minutes, rounded down.
+    The upload time is read from the batch key, once per distinct file (see
+    :func:`upload_times`); both times are store wall-clock readings, so the
+    delay is plain clock arithmetic. ``retraso_minutos`` is the delay in whole minutes, rounded down.
     """
     receipts = (
         sales.where(F.col("ticket_id").isNotNull() & is_valid_time("timestamp"))
         .select("archivo", "ticket_id", "timestamp")
         .distinct()
     )
-    files = (
-        sales.select("archivo")
-        .distinct()
-        .select("archivo", upload_time_text("archivo").alias("_up"))
-        .select("archivo", wall_clock_seconds("_up").alias("_up_secs"))
-    )
-    # Files without an upload time give a null delay and drop out below. The
-    # test is written through coalesce so that the optimizer does not infer
-    # "upload time is not null" and push the key pattern into the scan, where
-    # it would run on every line instead of once per file.
+    files = upload_times(sales).select("archivo", "_up_secs")
     delay = F.col("_up_secs") - wall_clock_seconds("timestamp", checked=True)
     late = receipts.join(files, "archivo").withColumn("_delay", delay)
-    return late.where(F.coalesce(F.col("_delay"), F.lit(0)) > max_delay_minutes * 60).select(
+    return late.where(F.col("_delay") > max_delay_minutes * 60).select(
         "archivo",
         "ticket_id",
         "timestamp",
@@ -358,6 +371,56 @@ def late_receipts(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
     )
 
 
+def late_share_by_store(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
+    """Per store and upload day: receipts, late receipts and the late share.
+
+    A receipt is a distinct (archivo, tienda_id, ticket_id, timestamp) with a
+    ticket id, a valid sale time and an upload time in its batch key;
+    ``fecha_subida`` is the upload date, and a receipt is late when it was
+    uploaded more than a day after the sale. ``cuota_tardia`` is late over
+    all receipts, rounded half away from zero to four decimals.
+    """
+    receipts = (
+        sales.where(F.col("ticket_id").isNotNull() & is_valid_time("timestamp"))
+        .select("archivo", "tienda_id", "ticket_id", "timestamp")
+        .distinct()
+    )
+    files = upload_times(sales).where(F.col("_up_secs").isNotNull())
+    delay = F.col("_up_secs") - wall_clock_seconds("timestamp", checked=True)
+    dated = receipts.join(files, "archivo")
+    late = F.coalesce(delay > max_delay_minutes * 60, F.lit(False))
+    per_day = dated.groupBy("tienda_id", "fecha_subida").agg(
+        F.count(F.lit(1)).alias("recibos"),
+        F.count_if(late).alias("recibos_tardios"),
+    )
+    return per_day.withColumn(
+        "cuota_tardia",
+        round_half_away(F.col("recibos_tardios") * 10000, F.col("recibos")).cast("double") / 10000,
+    )
+
+
+LATE_SHARE_BY_STORE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT archivo, tienda_id, ticket_id, timestamp FROM ventas
+  WHERE ticket_id IS NOT NULL AND coalesce({_VALID_TIME_SQL}, false)
+), f AS (
+  SELECT archivo,
+         try_strptime(regexp_extract(archivo, '(?:^|/)ventas_super_([0-9]{{8}}_[0-9]{{6}})\\.parquet$', 1),
+                      '%Y%m%d_%H%M%S') AS up
+  FROM (SELECT DISTINCT archivo FROM ventas)
+), d AS (
+  SELECT r.tienda_id, strftime(f.up, '%Y-%m-%d') AS fecha_subida,
+         date_diff('second', CAST(r.timestamp AS TIMESTAMP), f.up) > 86400 AS late
+  FROM r JOIN f ON r.archivo = f.archivo WHERE f.up IS NOT NULL
+)
+SELECT tienda_id, fecha_subida, CAST(count(*) AS BIGINT) AS recibos,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS recibos_tardios,
+       CAST((2 * 10000 * count(*) FILTER (WHERE late) + count(*)) // (2 * count(*)) AS DOUBLE) / 10000
+           AS cuota_tardia
+FROM d GROUP BY ALL
+"""
+
+
 LATE_RECEIPTS_SQL = f"""
 WITH v AS (
   SELECT archivo, ticket_id, timestamp,

@@ -176,6 +176,10 @@ def late_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_receipts(_sales(spark, folder))
 
 
+def late_share_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.late_share_by_store(_sales(spark, folder))
+
+
 def reuploaded_batches(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reuploaded_batches(
         _sales(spark, folder), read_table(spark, folder, "ficheros_bronze")
