@@ -69,8 +69,8 @@ def bronze_rows_on_date(sales: DataFrame, fecha: str | None = None) -> DataFrame
     count is picked from that small table. Null or malformed times never count.
     """
     per_day = (
-        sales.select(sale_date("timestamp").alias("_d"))
-        .where(F.col("_d").isNotNull())
+        sales.where(is_valid_time("timestamp"))
+        .select(sale_date("timestamp", checked=True).alias("_d"))
         .groupBy("_d")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
