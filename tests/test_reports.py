@@ -158,3 +158,17 @@ def test_approx_error_bounds(spark):
         assert abs(r.total_tickets - 66_667) / 66_667 < 0.05
     est = approx.approx_distinct_tickets(lines).first()[0]
     assert abs(est - 200_000) / 200_000 < 0.02
+
+
+def test_store_refund_rate_weeks(spark):
+    lines = spark.createDataFrame(
+        [(1, "2024-03-03 23:00:00", "T", "C", "P", 10.0, 1),    # Sunday -> week of 02-26
+         (2, "2024-03-04 00:30:00", "T", "C", "P", 10.0, 3),    # Monday -> week of 03-04
+         (3, "2024-03-06 12:00:00", "T", "C", "P", 5.0, -1),    # return
+         (4, "2024-03-06 12:00:00", "T", "C", "P", -2.5, 2),    # refund
+         (5, "2024-02-29 10:00:00", "T", "C", "P", None, 1),
+         (6, "bad", "T", "C", "P", 100.0, 1)],
+        "ticket_id long, timestamp string, tienda_id string, categoria string, producto string, "
+        "precio_unitario double, cantidad long")
+    got = sorted(map(tuple, reports.store_refund_rate(lines).collect()))
+    assert got == [("T", "2024-02-26", 10.0, 0.0, 0.0), ("T", "2024-03-04", 30.0, 10.0, 0.3333)]

@@ -27,6 +27,7 @@ from tillpoint.functions.money import (
     mean_mills_rounded,
     mills_to_euros,
     ratio_rounded,
+    round_half_away,
 )
 from tillpoint.functions.times import hour_of_day, is_valid_time, sale_date
 
@@ -362,6 +363,59 @@ FROM s
 """
 
 
+def store_refund_rate(sales: DataFrame) -> DataFrame:
+    """Per store and sale week: gross sales, refunds and the refund share.
+
+    ``semana`` is the Monday ('yyyy-MM-dd') of the week of a valid sale
+    time, found by date arithmetic alone. ``ventas_brutas`` adds the
+    positive line amounts and ``devoluciones`` the negative ones, as a
+    positive number (refunds and returns); both exact. ``cuota_devolucion``
+    is their ratio, rounded half away from zero to four decimals, null when
+    there are no positive sales.
+    """
+    day = F.to_date(sale_date("timestamp", checked=True), "yyyy-MM-dd")
+    monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    m = line_mills()
+    weeks = (
+        sales.where(is_valid_time("timestamp"))
+        .select("tienda_id", F.date_format(monday, "yyyy-MM-dd").alias("semana"), m.alias("_m"))
+        .groupBy("tienda_id", "semana")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("_m") > 0, F.col("_m"))), F.lit(0)).alias("_gross"),
+            F.coalesce(F.sum(F.when(F.col("_m") < 0, -F.col("_m"))), F.lit(0)).alias("_refund"),
+        )
+    )
+    return weeks.select(
+        "tienda_id",
+        "semana",
+        mills_to_euros("_gross").alias("ventas_brutas"),
+        mills_to_euros("_refund").alias("devoluciones"),
+        (round_half_away(F.col("_refund") * 10000, F.col("_gross")).cast("double") / 10000).alias(
+            "cuota_devolucion"
+        ),
+    )
+
+
+STORE_REFUND_RATE_SQL = """
+WITH l AS (
+  SELECT tienda_id,
+         strftime(date_trunc('week', CAST(substr(timestamp, 1, 10) AS DATE)), '%Y-%m-%d') AS semana,
+         CAST(round(precio_unitario * 1000) AS BIGINT) * cantidad AS m
+  FROM ventas
+  WHERE regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), w AS (
+  SELECT tienda_id, semana,
+         coalesce(sum(m) FILTER (WHERE m > 0), 0) AS g, coalesce(sum(-m) FILTER (WHERE m < 0), 0) AS r
+  FROM l GROUP BY ALL
+)
+SELECT tienda_id, semana, CAST(g AS DOUBLE) / 1000 AS ventas_brutas, CAST(r AS DOUBLE) / 1000 AS devoluciones,
+       CASE WHEN g = 0 THEN NULL ELSE CAST((2 * 10000 * r + g) // (2 * g) AS DOUBLE) / 10000 END
+           AS cuota_devolucion
+FROM w
+"""
+
+
 def true_ticket_kpis(sales: DataFrame) -> DataFrame:
     """Headline figures from raw lines, counting each receipt once.
 

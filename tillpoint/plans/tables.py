@@ -78,6 +78,10 @@ def store_hourly_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_hourly_baskets(_sales(spark, folder))
 
 
+def store_refund_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_refund_rate(_sales(spark, folder))
+
+
 def true_ticket_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.true_ticket_kpis(_sales(spark, folder))
 
