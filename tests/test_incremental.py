@@ -124,3 +124,17 @@ def test_rows_on_date(spark, tiny, dirty):
     assert [tuple(r) for r in audit.bronze_rows_on_date(tiny, "2024-03-01").collect()] == [(5,)]
     assert [tuple(r) for r in audit.bronze_rows_on_date(tiny, "1999-01-01").collect()] == [(0,)]
     assert [tuple(r) for r in audit.bronze_rows_on_date(dirty.where("ticket_id is null")).collect()] == [(0,)]
+
+
+def test_merge_reads_keys_with_glob_characters(spark, tiny_batches, tmp_path):
+    import os
+
+    root, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    b1, b2 = tiny_batches
+    os.makedirs(f"{root}/bronze/nodo[1]", exist_ok=True)
+    b1.toPandas().astype({"ticket_id": "Int64", "cantidad": "Int64"}).to_parquet(
+        f"{root}/bronze/nodo[1]/lote*.parquet", index=False)
+    lake.append_bronze(b2, root)
+    listing, _ = listing_of(spark, root)
+    got = rows(jobs.incremental_gold_merge(spark, root, listing, state))
+    assert got == rows(gold_store_report(b1.unionByName(b2)))

@@ -34,7 +34,7 @@ from tillpoint.schemas import (
     SALES,
     SALES_COLUMNS,
 )
-from tillpoint.sources.fs import LakeFS, join_path, run_id
+from tillpoint.sources.fs import LakeFS, escape_glob, join_path, run_id
 from tillpoint.sources.lake import (
     file_key,
     swap_in,
@@ -267,7 +267,7 @@ def incremental_gold_merge(
         state.plan_files(todo, run)
         planned = state.planned_files(run)
     keys = [r.clave for r in planned.collect()]
-    lines = spark.read.schema(SALES).parquet(*[join_path(root, k) for k in keys])
+    lines = spark.read.schema(SALES).parquet(*[escape_glob(join_path(root, k)) for k in keys])
     lines = lines.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
     cells = state.fold(lines, run)
     return write_gold(cells_to_gold(cells), root, GOLD_DIR)

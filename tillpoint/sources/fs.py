@@ -98,5 +98,10 @@ def run_id() -> str:
     return f"{datetime.now().strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:8]}"
 
 
+def escape_glob(path: str) -> str:
+    """A path with Hadoop glob characters escaped, so readers take it literally."""
+    return "".join("\\" + c if c in "{}[]*?\\" else c for c in path)
+
+
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
