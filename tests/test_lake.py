@@ -195,3 +195,20 @@ def test_write_quarantine_split_and_replace(spark, tiny, dirty, lake_root):
     assert sorted(r.motivo for r in held.collect()) == [
         "cantidad_invalida", "cantidad_invalida", "precio_invalido", "precio_invalido",
         "precio_invalido", "ticket_nulo"]
+
+
+def test_root_with_glob_characters(spark, tiny, tiny_batches, tmp_path):
+    from tillpoint.operators.audit import quarantine_invalid_lines
+    from tillpoint.schemas import REVIEWS
+
+    b1, b2 = tiny_batches
+    root = str(tmp_path / "lago[2024]")
+    lake.append_bronze(b1, root)
+    lake.append_bronze(b2, root)
+    assert lake.scan_bronze(spark, root).count() == 9
+    assert jobs.refresh_gold(spark, root).count() == 5
+    assert {r.vista: r.filas for r in lake.register_views(spark, root).collect()}["v_gold_reporte"] == 5
+    review = spark.createDataFrame([("2024-01-01 00:00:00", "Vino", "Bebidas", "rico", "AI_Generated")], REVIEWS)
+    assert lake.write_reviews(review, root).count() == 1
+    clean, held = jobs.write_quarantine(quarantine_invalid_lines(tiny), root)
+    assert clean.count() == 9 and held.count() == 0

@@ -216,8 +216,8 @@ def write_quarantine(flagged: DataFrame, root: str) -> tuple[DataFrame, DataFram
             spark.createDataFrame([], schema).write.parquet(part)
         swap_in(fs, root, table, part, rid)
     return (
-        spark.read.schema(clean_schema).parquet(join_path(root, CLEAN_LINES_DIR)),
-        spark.read.schema(flagged.schema).parquet(join_path(root, QUARANTINE_DIR)),
+        spark.read.schema(clean_schema).parquet(escape_glob(join_path(root, CLEAN_LINES_DIR))),
+        spark.read.schema(flagged.schema).parquet(escape_glob(join_path(root, QUARANTINE_DIR))),
     )
 
 

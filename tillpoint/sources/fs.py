@@ -79,7 +79,7 @@ def checkpointed(df):
         return df
     path = join_path(base, "tables", run_id())
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(escape_glob(path))
 
 
 def broadcast_if_small(df, max_rows: int):

@@ -37,7 +37,7 @@ from tillpoint.schemas import (
     SALES_WITH_FILE,
     schema_mismatch,
 )
-from tillpoint.sources.fs import LakeFS, join_path, run_id
+from tillpoint.sources.fs import LakeFS, escape_glob, join_path, run_id
 
 
 class SchemaMismatchError(ValueError):
@@ -76,7 +76,7 @@ def scan_bronze(spark: SparkSession, root: str) -> DataFrame:
         spark.read.schema(SALES)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(path)
+        .parquet(escape_glob(path))
     )
     return df.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
 
@@ -88,7 +88,7 @@ def scan_glob(spark: SparkSession, root: str, pattern: str = "bronze/*.parquet")
     files only. No match gives zero rows with the sales schema.
     """
     try:
-        df = spark.read.schema(SALES).parquet(join_path(root, pattern))
+        df = spark.read.schema(SALES).parquet(escape_glob(root.rstrip("/")) + "/" + pattern.strip("/"))
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -101,7 +101,7 @@ def scan_table(spark: SparkSession, root: str, table: str, schema) -> DataFrame
     path = join_path(root, table)
     if not LakeFS(spark, root).exists(path):
         return None
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(escape_glob(path))
 
 
 def scan_gold(spark: SparkSession, root: str, table: str = GOLD_DIR) -> DataFrame | None:
@@ -163,7 +163,7 @@ def bronze_schema_problems(spark: SparkSession, root: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .load(join_path(root, BRONZE_DIR))
+        .load(escape_glob(join_path(root, BRONZE_DIR)))
         .select("path")
     )
 
@@ -240,7 +240,7 @@ def append_bronze(batch: DataFrame, root: str) -> int:
     target = join_path(root, BRONZE_DIR, f"ventas_super_{rid}")
     try:
         batch.select(*SALES_COLUMNS).write.parquet(staging)
-        rows = spark.read.parquet(staging).count()
+        rows = spark.read.parquet(escape_glob(staging)).count()
     except Exception:
         if fs.exists(staging):
             fs.delete_own(staging)
@@ -287,7 +287,7 @@ def publish_table(df: DataFrame, root: str, table: str, schema) -> DataFrame:
     """
     fs, staging, rid = _stage(df, root, table)
     swap_in(fs, root, table, staging, rid)
-    return df.sparkSession.read.schema(schema).parquet(join_path(root, table))
+    return df.sparkSession.read.schema(schema).parquet(escape_glob(join_path(root, table)))
 
 
 def write_gold(gold: DataFrame, root: str, table: str = GOLD_DIR) -> DataFrame:
@@ -305,11 +305,11 @@ def write_reviews(reviews: DataFrame, root: str) -> DataFrame | None:
     """
     spark = reviews.sparkSession
     fs, staging, rid = _stage(reviews.select(*[f.name for f in REVIEWS.fields]), root, REVIEWS_DIR)
-    if spark.read.parquet(staging).isEmpty():
+    if spark.read.parquet(escape_glob(staging)).isEmpty():
         fs.delete_own(staging)
         return scan_reviews(spark, root)
     swap_in(fs, root, REVIEWS_DIR, staging, rid)
-    return spark.read.schema(REVIEWS).parquet(join_path(root, REVIEWS_DIR))
+    return spark.read.schema(REVIEWS).parquet(escape_glob(join_path(root, REVIEWS_DIR)))
 
 
 # ---------------------------------------------------------------------------
