@@ -8,7 +8,7 @@ prediction is marked as not accepted.
 
 from __future__ import annotations
 
-from itertools import islice
+from itertools import groupby, islice
 
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.batches import map_slices
 
-SAMPLE_TEXTS = 200
+SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 1_000
 PIECE_BYTES = 4096
 LEVEL = 3
@@ -27,8 +27,8 @@ _LETTERS = bytes(b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
 def letters(text: str | None) -> bytes:
-    """Lower-case words only, as case, digits and signs say little about the language."""
-    return b" ".join((text or "").lower().encode().translate(_LETTERS).split())
+    """Lower-case words only, runs of one word once: case, digits, signs and repeats say little about the language."""
+    return b" ".join([word for word, _ in groupby((text or "").lower().encode().translate(_LETTERS).split())])
 
 
 def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import bpe, chat, decontaminate, language, topk
+from tillpoint.llm import bpe, chat, decontaminate, language, licenses, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     content = language.learn(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), content)
     return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document, with a score for how explicit they are."""
+    found = licenses.scan(table(spark, folder, "documents").select("doc_id", "text"))
+    starts = F.transform("phrases", lambda p: p["start"])
+    base = F.array_distinct(F.transform("phrases", lambda p: p["label"]))
+    every = F.array_union(base, F.transform("notices", lambda p: p["label"]))
+    strongest = F.coalesce(F.array_max(F.transform("notices", lambda p: p["priority"])), F.lit(0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(every), ",").alias("labels"),
+        (F.greatest(strongest, F.least(F.size("phrases"), F.lit(1))) / 3).alias("score"),
+    )
