@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import bpe, chat, decontaminate, language, licenses, topk
+from tillpoint.llm import bpe, chat, decontaminate, language, licenses, simhash, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(every), ",").alias("labels"),
         (F.greatest(strongest, F.least(F.size("phrases"), F.lit(1))) / 3).alias("score"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest document of its near-duplicate group."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
