@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import bpe, chat, decontaminate, language, licenses, simhash, topk
+from tillpoint.llm import bpe, chat, decontaminate, language, licenses, quality, simhash, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +106,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document of its near-duplicate group."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a classifier that learned from heuristics on the same table."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.classify(docs, quality.learn(docs)).select("doc_id", F.col("quality").alias("score"), "keep")
