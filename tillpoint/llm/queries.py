@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import bpe, chat, decontaminate, language, licenses, quality, simhash, topk
+from tillpoint.llm import bpe, chat, decontaminate, language, licenses, quality, simhash, suffix_dedup, topk, word_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by a classifier that learned from heuristics on the same table."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return quality.classify(docs, quality.learn(docs)).select("doc_id", F.col("quality").alias("score"), "keep")
+
+
+def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document before and after repeated passages are taken out, with a digest of the rest."""
+    found = word_dedup.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document before and after strings of earlier documents are taken out, with a digest of the rest."""
+    found = suffix_dedup.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
