@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from tillpoint.llm.batches import slices, work_folder
 
 #: Distinct continuations of one anchor in a block beyond which its windows are all looked up singly.
 MANY = 16
+#: Symbols that are hashed at a time.
+STRETCH = 1 << 16
 _REPLY = np.dtype([("at", "<u4"), ("first", "<i8"), ("several", "u1"), ("mixed", "u1")])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
@@ -37,6 +40,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _rounded(size: int) -> int:
+    return max(STRETCH, 1 << size.bit_length())
+
+
+def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mixed((sums[end] - sums[start]) * _powers(_rounded(len(sums)))[1][start])
+
+
 def planes(values: np.ndarray) -> bytes:
     """Bytes of equal weight together: their common high bytes then compress well."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
@@ -90,69 +101,118 @@ def each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 @dataclass
 class Pieces:
-    """Runs of windows with one anchor: first window, number of windows, document, and hashes."""
+    """Runs of windows with one anchor.
+
+    ``start`` is the first window, ``windows`` their number, ``doc`` the
+    document, ``place`` the anchor, ``sides`` short hashes of the symbols just
+    before and after it (0 if no window of the piece reaches so far).
+    """
 
     start: np.ndarray
     windows: np.ndarray
     doc: np.ndarray
+    place: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
+    sides: np.ndarray
+
+
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash factor and of its inverse."""
+    out = []
+    for factor in (_FACTOR, _INVERSE):
+        powers = np.full(size + 1, factor)
+        powers[0] = 1
+        out.append(np.multiply.accumulate(powers))
+    return out[0], out[1]
 
 
 class Text:
-    """The symbols of a block's documents, one after the other."""
+    """The symbols of a block's documents, one after the other.
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, window: int, anchor: int):
-        self.symbols, self.lengths, self.window = symbols, lengths, window
-        powers = np.full(len(symbols) + 1, _FACTOR)
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * powers[:-1], dtype=np.uint64)])
-        powers[1:] = _INVERSE
-        self._scale = np.multiply.accumulate(powers)
-        self.pieces = self._cut(anchor)
+    They are worked on in stretches of whole documents that fit a processor's
+    cache. ``table`` gives the hash of each symbol, if they aren't hashes yet.
+    """
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, window: int, anchor: int, table: np.ndarray | None = None):
+        self.size, self.window, self.anchor = len(symbols), window, anchor
+        self.before = (window - anchor) // 2
+        ends = np.cumsum(lengths)
+        self._edges, self._sums, cut, doc = [0], [], [], 0
+        while doc < len(lengths):
+            base = self._edges[-1]
+            last = max(int(np.searchsorted(ends, base + STRETCH, "right")), doc + 1)
+            part = symbols[base : ends[last - 1]]
+            part = part if table is None else table[part]
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * _powers(_rounded(len(part)))[0][: len(part)], out=sums[1:])
+            self._sums.append(sums)
+            self._edges.append(base + len(part))
+            cut.append(self._cut(sums, lengths[doc:last], base, doc))
+            doc = last
+        none = [np.empty(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2] + [np.empty((0, 2), np.uint8)]
+        self.pieces = Pieces(*(np.concatenate([n, *c]) for n, c in zip(none, zip(*cut) if cut else [()] * 7, strict=True)))
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of symbol ranges that depend on nothing but their content."""
-        return mixed((self._sums[end] - self._sums[start]) * self._scale[start])
-
-    def _cut(self, anchor: int) -> Pieces:
-        ends = np.cumsum(self.lengths)
-        count = np.maximum(self.lengths - self.window + 1, 0)
-        none = np.empty(0, np.int64)
-        if not count.sum():
-            return Pieces(none, none, none, none.view(np.uint64), none.view(np.uint64))
-        n = len(self.symbols) - anchor + 1
-        groups = mixed((self._sums[anchor:] - self._sums[:n]) * self._scale[:n])
+        """Hashes of symbol ranges inside documents, in order of their start; they depend on the content alone."""
+        cuts = np.searchsorted(start, self._edges)
+        out = [np.empty(0, np.uint64)]
+        for sums, base, a, b in zip(self._sums, self._edges, cuts, cuts[1:], strict=False):
+            out.append(_hashes(sums, start[a:b] - base, end[a:b] - base))
+        return np.concatenate(out)
+
+    def _cut(self, sums: np.ndarray, lengths: np.ndarray, base: int, doc: int) -> tuple[np.ndarray, ...]:
+        ends = np.cumsum(lengths)
+        count = np.maximum(lengths - self.window + 1, 0)
+        if not count.any():
+            return tuple(np.empty((0, 2), np.uint8) if i == 6 else np.empty(0, np.uint64 if i > 3 else np.int64) for i in range(7))
+        n = len(sums) - self.anchor
+        groups = mixed((sums[self.anchor :] - sums[:n]) * _powers(_rounded(len(sums)))[1][:n])
         low = np.uint64((1 << 32) - 1)  # the place, which also settles ties: the first of equal groups
         least = (groups & ~low) | np.arange(n, dtype=np.uint64)
-        span, size = self.window - anchor + 1, 1
+        span, size = self.window - self.anchor + 1, 1
         while 2 * size <= span:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
         if span > size:
             least = np.minimum(least[: size - span], least[span - size :])
+        # a piece ends where the anchor changes or the document's last window is reached
         place = (least & low).astype(np.int64)
-        # windows of one document stand together; those across two documents are left out
-        first = np.repeat(ends - self.lengths - (np.cumsum(count) - count), count)
-        at = np.arange(count.sum()) + first
-        doc = np.repeat(np.arange(len(count)), count)
-        place = place[at]
-        new = np.concatenate([[True], (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])])
-        opening = np.flatnonzero(new)
-        windows = np.diff(np.append(opening, len(at)))
-        start = at[opening]
-        return Pieces(start, windows, doc[opening], groups[place[opening]], self.hashes(start, start + windows - 1 + self.window))
-
-    def windows_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All window starts of the chosen pieces, and the piece of each."""
+        within = np.repeat(count > 0, lengths)[: len(place)]
+        first, last = (ends - lengths)[count > 0], (ends - self.window)[count > 0]
+        new = np.concatenate([[True], place[1:] != place[:-1]])
+        new[first] = True
+        beyond = last[last + 1 < len(place)] + 1
+        new[beyond] = True
+        start = np.flatnonzero(new)
+        windows = np.diff(np.append(start, len(place)))
+        of = np.searchsorted(ends, start, "right")
+        fits = within[start] & (start <= ends[of] - self.window)
+        start, windows, of = start[fits], windows[fits], of[fits]
+        place = place[start]
+        content = _hashes(sums, start, start + windows - 1 + self.window)
+        before, after = self.before, self.window - self.anchor - self.before
+        deep, shallow = place - start >= before, place - (start + windows - 1) <= before
+        sides = np.zeros((len(start), 2), np.uint8)
+        sides[deep, 0] = _hashes(sums, place[deep] - before, place[deep]) >> np.uint64(56) | np.uint64(1)
+        right = place[shallow] + self.anchor
+        sides[shallow, 1] = _hashes(sums, right, right + after) >> np.uint64(56) | np.uint64(1)
+        return start + base, windows, of + doc, place + base, groups[place], content, sides
+
+    def windows_of(self, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Window starts and the piece of each, for pieces whose text goes on alike before (1) or after (2) the anchor."""
+        chosen = np.flatnonzero(sides)
         windows = self.pieces.windows[chosen]
         piece = np.repeat(chosen, windows)
-        return np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows) + self.pieces.start[piece], piece
+        start = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows) + self.pieces.start[piece]
+        depth = self.pieces.place[piece] - start
+        able = ((depth >= self.before) & (sides[piece] & 1 > 0)) | ((depth <= self.before) & (sides[piece] & 2 > 0))
+        return start[able], piece[able]
 
     def covered(self, start: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
         """Which symbols lie in a window of the given runs."""
-        steps = np.zeros(len(self.symbols) + 1, np.int64)
+        steps = np.zeros(self.size + 1, np.int32)
         np.add.at(steps, start, 1)
         np.add.at(steps, start + windows - 1 + self.window, -1)
         return np.cumsum(steps[:-1]) > 0
@@ -161,7 +221,7 @@ class Text:
 class Entries:
     """A block's distinct keys in buckets, and the way from each occurrence to its key."""
 
-    def __init__(self, spread: np.ndarray, key: np.ndarray, owner: np.ndarray, weight: np.ndarray, buckets: int):
+    def __init__(self, spread: np.ndarray, key: np.ndarray, owner: np.ndarray, weight: np.ndarray, buckets: int, sides: np.ndarray | None = None):
         bucket = (spread % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((owner, key, bucket))
         same = (bucket[order][1:] == bucket[order][:-1]) & (key[order][1:] == key[order][:-1])
@@ -171,6 +231,7 @@ class Entries:
         self.bucket, self.key, self.owner = bucket[order][opening], key[order][opening], owner[order][opening]
         total = np.add.reduceat(weight[order], opening) if len(order) else weight
         self.weight = np.minimum(total, 2).astype(np.uint8)
+        self.sides = np.zeros((len(opening), 2), np.uint8) if sides is None else sides[order][opening]
 
     def parts(self) -> Iterator[tuple[int, slice]]:
         edges = np.flatnonzero(np.diff(self.bucket, prepend=-1, append=-1)).tolist()
@@ -178,8 +239,8 @@ class Entries:
             yield int(self.bucket[a]), slice(a, b)
 
     def answers(self, replies: list[dict] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per occurrence: the first owner anywhere, whether the key occurs more than once, and whether its anchor has other keys."""
-        first, several, other = self.owner.copy(), self.weight >= 2, np.zeros(len(self.owner), bool)
+        """Per occurrence: the first owner anywhere, whether the key occurs more than once, and the sides on which other texts go on alike."""
+        first, several, other = self.owner.copy(), self.weight >= 2, np.zeros(len(self.owner), np.uint8)
         for reply in replies or []:
             found = np.frombuffer(reply["found"], _REPLY)
             at = np.searchsorted(self.bucket, reply["bucket"]) + found["at"]
@@ -196,20 +257,34 @@ def piece_entries(text: Text, owner: np.ndarray, buckets: int, most: int = MANY)
     _, anchor, count = np.unique(keys >> np.uint64(32), return_inverse=True, return_counts=True)
     many = (count > most)[anchor][at] if len(at) else np.zeros(0, bool)
     key = np.where(many, high, high | (content & low))
-    return Entries(pieces.anchor, key, owner, np.ones(len(key), np.int64), buckets), many
+    return Entries(pieces.anchor, key, owner, np.ones(len(key), np.int64), buckets, pieces.sides), many
 
 
-SENT = "bucket int, block long, keys binary, owners binary, weights binary"
+SENT = "bucket int, block long, keys binary, owners binary, weights binary, sides binary"
 REPLIES = "block long, bucket int, found binary"
 
 
 def sent(block: int, entries: Entries) -> pa.RecordBatch:
     rows = [
-        (bucket, block, planes(entries.key[part]), planes(entries.owner[part]), entries.weight[part].tobytes())
+        (bucket, block, planes(entries.key[part]), planes(entries.owner[part]), entries.weight[part].tobytes(), planes(entries.sides[part].view(np.uint16).ravel()))
         for bucket, part in entries.parts()
     ]
-    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["bucket", "block", "keys", "owners", "weights"])
+    kinds = (pa.int32(), pa.int64(), *(pa.binary(),) * 4)
+    names = ["bucket", "block", "keys", "owners", "weights", "sides"]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
+
+
+def _alike(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """On which sides of its anchor (1 before, 2 after) each distinct key goes on like another key of that anchor."""
+    anchors, out = keys >> np.uint64(32), np.zeros(len(keys), np.uint8)
+    _, group, count = np.unique(anchors, return_inverse=True, return_counts=True)
+    open_ = (keys & np.uint64(0xFFFFFFFF)) == 0  # stands for many keys
+    out[np.bincount(group, open_)[group] > 0] = 3
+    shared = np.flatnonzero(count[group] > 1)
+    for flag, side in ((1, sides[shared] & 255), (2, sides[shared] >> 8)):
+        _, same, times = np.unique(anchors[shared] << np.uint64(8) | side, return_inverse=True, return_counts=True)
+        out[shared[(times[same] > 1) & (side > 0)]] |= flag
+    return out
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -225,13 +300,11 @@ def _answer(table: pa.Table) -> pa.Table:
     spread = np.repeat(np.arange(len(opening)), np.diff(np.append(opening, len(order))))
     first = np.minimum.reduceat(owner[order], opening)[spread]
     several = (np.add.reduceat(weight[order], opening) >= 2)[spread]
-    anchors = ordered[opening] >> np.uint64(32)
-    start = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    contents = np.add.reduceat(1 + ((ordered[opening] & np.uint64(0xFFFFFFFF)) == 0), start)
-    other = np.repeat(contents > 1, np.diff(np.append(start, len(anchors))))[spread]
+    sides = np.concatenate([unplaned(r["sides"], np.uint16) for r in rows])[order][opening]
+    other = _alike(ordered[opening], sides)[spread]
     source = np.repeat(np.arange(len(rows)), size)[order]
     at = order - (np.cumsum(size) - size)[source]
-    told = np.flatnonzero(several | other)
+    told = np.flatnonzero(several | (other > 0))
     told = told[np.argsort(source[told], kind="stable")]
     found = np.empty(len(told), _REPLY)
     found["at"], found["first"], found["several"], found["mixed"] = at[told], first[told], several[told], other[told]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tillpoint.llm import passages
+from tillpoint.llm.batches import written
 from tillpoint.llm.passages import Text
 
 WINDOW_BYTES = 50
@@ -160,7 +161,7 @@ class ByteBlock:
         self.lengths = np.array([len(t) for t in texts], np.int64)
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
         self.owner = np.array([_LAST if k is None else k for k in self.rows.column(key).to_pylist()], np.int64)
-        self.text = Text(_SYMBOLS[self.bytes], self.lengths, window, anchor)
+        self.text = Text(self.bytes, self.lengths, window, anchor, _SYMBOLS)
 
     def entries(self, buckets: int, most: int) -> tuple[passages.Entries, np.ndarray]:
         return passages.piece_entries(self.text, self.owner[self.text.pieces.doc], buckets, most)
@@ -171,7 +172,7 @@ class ByteBlock:
         owner = self.owner[self.text.pieces.doc]
         first, _, other = entries.answers(replies)
         whole = (first < owner) & ~many
-        start, piece = self.text.windows_of(np.flatnonzero(many | (other & (first == owner))))
+        start, piece = self.text.windows_of(np.where(many, 3, np.where(first == owner, other, 0)))
         window = self.text.window
         if len(start):
             suffixes = np.lib.stride_tricks.sliding_window_view(self.bytes, window)[start]
@@ -215,7 +216,7 @@ def remove_repeats(
             gone |= block.text.covered(start[run.first_owner(row["suffixes"]) < owner], 1)
             yield _cleaned(block, gone, text, schema.names)
 
-    pieces = passages.answered(blocks.mapInArrow(index, passages.SENT), "pieces")
+    pieces = written(passages.answered(blocks.mapInArrow(index, passages.SENT), "pieces"), "pieces")
     known = blocks.join(pieces, "block", "left")
     suffixes = passages.answered(known.mapInArrow(sort, _SENT), "suffixes", lambda table: _merged(table, window))
     return known.join(suffixes, "block", "left").mapInArrow(clean, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillpoint.llm import passages
+from tillpoint.llm.batches import written
 from tillpoint.llm.passages import Entries, Text
 
 WINDOW_WORDS = 35
@@ -43,7 +44,7 @@ class WordBlock:
         first, several, other = entries.answers(replies)
         inside = several & ~many
         # one block shows a repeated piece's windows to the pieces that differ from it
-        start, piece = self.text.windows_of(np.flatnonzero(many | (other & (first == block))))
+        start, piece = self.text.windows_of(np.where(many, 3, np.where(first == block, other, 0)))
         key = self.text.hashes(start, start + self.text.window)
         spread = passages.mixed(key + np.uint64(1)) ^ self.text.pieces.anchor[piece]
         return inside, Entries(spread, key, owner[piece], 1 + inside[piece].astype(np.int64), buckets), start
@@ -87,7 +88,8 @@ def remove_repeats(
             gone |= block.text.covered(start[several], 1)
             yield _cleaned(block, gone, text, schema.names)
 
-    parsed = blocks.join(passages.answered(blocks.mapInArrow(index, passages.SENT), "pieces"), "block", "left")
+    pieces = written(passages.answered(blocks.mapInArrow(index, passages.SENT), "pieces"), "pieces")
+    parsed = blocks.join(pieces, "block", "left")
     windows = passages.answered(parsed.mapInArrow(ends, passages.SENT), "windows")
     return parsed.join(windows, "block", "left").mapInArrow(clean, schema)
 
