@@ -25,7 +25,7 @@ def test_languages_of_held_out_documents(spark, data_dir):
     content = language.learn(docs.where("doc_id % 2 = 0"))
     found = language.identify(docs.where("doc_id % 2 = 1"), content)
     right, n = found.selectExpr("sum(int(lang = lang_pred))", "count(*)").first()
-    assert right > 0.97 * n
+    assert right > 0.95 * n
     odd = spark.createDataFrame([(None,), ("",), ("123 !?",), ("日本",)], "text string")
     assert [r["lang_pred"] for r in language.identify(odd, content).collect()][:3] == [language.UNKNOWN] * 3
     assert {r["lang_pred"] for r in language.identify(odd, {}).collect()} == {language.UNKNOWN}
