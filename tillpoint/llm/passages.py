@@ -324,7 +324,7 @@ def answered(entries: DataFrame, name: str, answer: Callable[[pa.Table], pa.Tabl
     return replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias(name))
 
 
-def bucket_count(docs_bytes: int, per_bucket: int = 16 << 20) -> int:
+def bucket_count(docs_bytes: int, per_bucket: int = 8 << 20) -> int:
     """So many buckets that each gets the pieces of about ``per_bucket`` bytes of text."""
     return max(1, -(-docs_bytes // per_bucket))
 
