@@ -55,3 +55,10 @@ def test_refresh_reviews_writes_once_and_keeps_old_on_failure(spark, tiny_batche
     assert lake.scan_bronze(spark, lake_root).count() == 9
     steps = {r.paso: r.filas for r in jobs.refresh_all(spark, lake_root, b1, stub_clients.flaky).collect()}
     assert steps == {"ingest": 5, "reviews": 4, "gold": 5}
+
+
+def test_refresh_counts_only_reviews_it_wrote(spark, tiny_batches, lake_root):
+    assert jobs.refresh_reviews(spark, lake_root, stub_clients.echo) is None
+    b1, b2 = tiny_batches
+    assert {r.paso: r.filas for r in jobs.refresh_all(spark, lake_root, b1, stub_clients.echo).collect()}["reviews"] > 0
+    assert {r.paso: r.filas for r in jobs.refresh_all(spark, lake_root, b2, stub_clients.down).collect()}["reviews"] == 0

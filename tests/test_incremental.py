@@ -138,3 +138,23 @@ def test_merge_reads_keys_with_glob_characters(spark, tiny_batches, tmp_path):
     listing, _ = listing_of(spark, root)
     got = rows(jobs.incremental_gold_merge(spark, root, listing, state))
     assert got == rows(gold_store_report(b1.unionByName(b2)))
+
+
+def test_merge_stopped_before_publishing_is_published_by_the_next_call(spark, tiny_batches, tmp_path, monkeypatch):
+    root, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    for batch in tiny_batches:
+        lake.append_bronze(batch, root)
+    listing, _ = listing_of(spark, root)
+    jobs.incremental_gold_merge(spark, root, listing, state, max_files=1)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_gold", stopped)
+        try:
+            jobs.incremental_gold_merge(spark, root, listing, state)
+        except KeyboardInterrupt:
+            pass
+    merged = jobs.incremental_gold_merge(spark, root, listing, state)
+    assert rows(merged) == rows(gold_store_report(lake.scan_bronze(spark, root)))

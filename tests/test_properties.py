@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillpoint.functions.money import line_mills
+from tillpoint.functions.money import PARTS_PER_EURO, line_parts
 from tillpoint.operators import approx, audit, reports
 from tillpoint.plans import tables
 
@@ -16,7 +16,7 @@ def folder(request, data_dir):
 def test_report_conserves_revenue_and_lines(spark, folder):
     sales = tables.read_table(spark, folder, "ventas")
     gold = reports.gold_store_report(sales)
-    total = sales.agg(F.coalesce(F.sum(line_mills()), F.lit(0))).first()[0] / 1000
+    total = sales.agg(F.coalesce(F.sum(line_parts()), F.lit(0))).first()[0] / PARTS_PER_EURO
     assert gold.agg(F.sum("ingresos_totales")).first()[0] == pytest.approx(total, rel=1e-12)
     kpis = reports.true_ticket_kpis(sales).first()
     assert kpis.tickets_procesados <= gold.agg(F.sum("total_tickets")).first()[0]

@@ -172,3 +172,23 @@ def test_store_refund_rate_weeks(spark):
         "precio_unitario double, cantidad long")
     got = sorted(map(tuple, reports.store_refund_rate(lines).collect()))
     assert got == [("T", "2024-02-26", 10.0, 0.0, 0.0), ("T", "2024-03-04", 30.0, 10.0, 0.3333)]
+
+
+def test_small_and_unreadable_prices(spark):
+    lines = spark.createDataFrame(
+        [(1, None, "T", "C", "p", 0.0004, 1000, "f"), (2, None, "T", "C", "p", float("nan"), 1, "f"), (3, None, "T", "C", "p", float("inf"), 1, "f")],
+        "ticket_id long, timestamp string, tienda_id string, categoria string, producto string, precio_unitario double, cantidad long, archivo string",
+    )
+    row = reports.gold_store_report(lines).first()
+    assert (row.ingresos_totales, row.total_tickets) == (0.4, 3)
+
+
+def test_dashboard_table_shows_plain_amounts_and_receipts(spark, tmp_path):
+    from tillpoint.plans import jobs
+    from tillpoint.sources import lake
+
+    gold = spark.createDataFrame([("T1", "C", 25000000.5, 7), ("T2", "D", 100.0, 1)], "tienda_id string, categoria string, ingresos_totales double, total_tickets long")
+    lake.write_gold(gold, str(tmp_path))
+    shown = {tuple(r) for r in jobs.dashboard_read(spark, str(tmp_path), "T1").as_frame().collect()}
+    assert ("detalle", "T1", "C", "25000000.5", 7) in shown
+    assert {("ranking", "T1", None, "25000000.5", None), ("ranking", "T2", None, "100", None)} <= shown

@@ -57,12 +57,11 @@ def test_listing_filters(spark):
     assert glob == ["bronze/a.parquet"]
 
 
-def test_generator_default_inventory(spark):
-    df = synth.generate_sales(spark, n_tickets=500, seed=1)
-    cats = {r.categoria for r in df.select("categoria").distinct().collect()}
-    assert cats == set(synth.DEFAULT_INVENTORY)
-    for r in df.select("producto", "categoria").distinct().collect():
-        assert r.producto in synth.DEFAULT_INVENTORY[r.categoria]
+def test_generator_draws_from_the_whole_catalogue(spark):
+    products = {("Leche", "Frescos"), ("Pan", "Frescos"), ("Agua", "Bebidas")}
+    catalog = spark.createDataFrame(sorted(products), "producto string, categoria string")
+    df = synth.generate_sales(spark, catalog, n_tickets=500, seed=1)
+    assert {tuple(r) for r in df.select("producto", "categoria").distinct().collect()} == products
 
 
 def _spark_xxhash64(values, seed=42):

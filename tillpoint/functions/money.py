@@ -1,9 +1,9 @@
 """Exact money arithmetic.
 
-Prices arrive as doubles with at most three decimals (whole cents, or a half
-cent). A line amount is carried as a long count of thousandths of a euro
-("mills"), so sums are exact and do not depend on partitioning or summation
-order; the result is turned into a double only at the end, which gives the
+Prices arrive as doubles, normally in whole cents. A line amount is carried as
+a long count of hundred-thousandths of a euro ("parts"), so sums of prices with
+up to five decimals are exact and do not depend on partitioning or summation
+order; totals may reach 92 trillion euros, beyond which the sum fails; the result is turned into a double only at the end, which gives the
 double nearest to the exact decimal total. Report values that are already
 doubles (the stored gold report) are summed as decimals for the same reason.
 """
@@ -11,27 +11,29 @@ doubles (the stored gold report) are summed as decimals for the same reason.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MILLS_PER_EURO = 1000
+PARTS_PER_EURO = 100_000
+PARTS_PER_CENT = PARTS_PER_EURO // 100
 
 # Decimal type used to add up stored double amounts exactly.
 AMOUNT_DECIMAL = "decimal(30,12)"
 
 
-def price_mills(price: Column | str = "precio_unitario") -> Column:
-    """Unit price in thousandths of a euro, null when the price is null."""
-    return F.round(_col(price) * MILLS_PER_EURO).cast("long")
+def price_parts(price: Column | str = "precio_unitario") -> Column:
+    """Unit price in parts; null when the price is null, not a number or infinite."""
+    value = _col(price)
+    return F.when(F.abs(value) < float("inf"), F.round(value * PARTS_PER_EURO)).cast("long")
 
 
-def line_mills(
+def line_parts(
     price: Column | str = "precio_unitario", quantity: Column | str = "cantidad"
 ) -> Column:
-    """Line amount (price × quantity) in mills; null if either factor is null."""
-    return price_mills(price) * _col(quantity).cast("long")
+    """Line amount (price × quantity) in parts; null if either factor is null."""
+    return price_parts(price) * _col(quantity).cast("long")
 
 
-def mills_to_euros(mills: Column | str) -> Column:
-    """Mills as a double number of euros (the nearest double to the exact value)."""
-    return _col(mills).cast("double") / MILLS_PER_EURO
+def parts_to_euros(parts: Column | str) -> Column:
+    """Parts as a double number of euros (the nearest double to the exact value)."""
+    return _col(parts).cast("double") / PARTS_PER_EURO
 
 
 def idiv(numerator: Column, denominator: Column) -> Column:
@@ -51,9 +53,9 @@ def round_half_away(numerator: Column, denominator: Column) -> Column:
     return F.when(d == 0, F.lit(None).cast("long")).otherwise(F.signum(n).cast("long") * q)
 
 
-def mills_to_cents_rounded(mills: Column | str) -> Column:
-    """Mills rounded half away from zero to whole cents (long)."""
-    return round_half_away(_col(mills), F.lit(10))
+def parts_to_cents_rounded(parts: Column | str) -> Column:
+    """Parts rounded half away from zero to whole cents (long)."""
+    return round_half_away(_col(parts), F.lit(PARTS_PER_CENT))
 
 
 def cents_to_euros(cents: Column) -> Column:
@@ -61,14 +63,14 @@ def cents_to_euros(cents: Column) -> Column:
     return cents.cast("double") / 100
 
 
-def euros_rounded(mills: Column | str) -> Column:
-    """Mills as euros rounded half away from zero to two decimals (double)."""
-    return cents_to_euros(mills_to_cents_rounded(mills))
+def euros_rounded(parts: Column | str) -> Column:
+    """Parts as euros rounded half away from zero to two decimals (double)."""
+    return cents_to_euros(parts_to_cents_rounded(parts))
 
 
-def mean_mills_rounded(total_mills: Column, count: Column) -> Column:
+def mean_parts_rounded(total_parts: Column, count: Column) -> Column:
     """Mean of line amounts, rounded half away from zero to cents, as euros."""
-    return cents_to_euros(round_half_away(total_mills, count * 10))
+    return cents_to_euros(round_half_away(total_parts, count * PARTS_PER_CENT))
 
 
 def ratio_rounded(total: Column, count: Column) -> Column:
@@ -81,6 +83,11 @@ def as_amount_decimal(amount: Column | str) -> Column:
     return _col(amount).cast(AMOUNT_DECIMAL)
 
 
+def plain_amount(amount: Column | str) -> Column:
+    """A stored double amount as plain decimal text, without an exponent or trailing zeros."""
+    return F.regexp_replace(as_amount_decimal(amount).cast("string"), r"\.?0+$", "")
+
+
 def amount_ratio_rounded(numerator: Column, denominator: Column, digits: int) -> Column:
     """Ratio of two amount decimals rounded half away from zero to ``digits`` places.
 

@@ -12,7 +12,7 @@ beyond it (1.6% and 0.4%).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.functions.money import line_mills, mills_to_euros
+from tillpoint.functions.money import line_parts, parts_to_euros
 
 REPORT_LG_NOM_ENTRIES = 12
 GLOBAL_LG_NOM_ENTRIES = 16
@@ -27,7 +27,7 @@ def approx_gold_store_report(sales: DataFrame, lg_nom_entries: int = REPORT_LG_N
     has_null = F.max(F.when(F.col("ticket_id").isNull(), 1).otherwise(0))
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("ticket_id", lg_nom_entries))
     return sales.groupBy("tienda_id", "categoria").agg(
-        mills_to_euros(F.coalesce(F.sum(line_mills()), F.lit(0))).alias("ingresos_totales"),
+        parts_to_euros(F.coalesce(F.sum(line_parts()), F.lit(0))).alias("ingresos_totales"),
         (F.coalesce(estimate, F.lit(0)) + has_null).cast("long").alias("total_tickets"),
     )
 

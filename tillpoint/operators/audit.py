@@ -15,8 +15,9 @@ from tillpoint.functions.money import (
     round_half_away,
     decimal_rounded,
     euros_rounded,
-    line_mills,
-    mills_to_cents_rounded,
+    PARTS_PER_EURO,
+    line_parts,
+    parts_to_cents_rounded,
 )
 from tillpoint.functions.times import is_bad_time, is_valid_time, sale_date, wall_clock_seconds
 from tillpoint.schemas import SALES_COLUMNS, SALES_WITH_FILE_COLUMNS
@@ -460,7 +461,7 @@ def reconcile_layers(sales: DataFrame, gold: DataFrame, grain: str = "legacy") -
 def _reconcile_legacy(sales: DataFrame, gold: DataFrame) -> DataFrame:
     store = F.col("tienda_id")
     raw = sales.where(store.isNotNull()).groupBy("tienda_id").agg(
-        F.sum(line_mills()).alias("_mills")
+        F.sum(line_parts()).alias("_parts")
     )
     cells = (
         gold.where(store.isNotNull())
@@ -468,7 +469,7 @@ def _reconcile_legacy(sales: DataFrame, gold: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_cells"))
     )
     joined = raw.join(cells, "tienda_id", "inner")
-    cents = mills_to_cents_rounded(F.col("_mills") * F.col("_cells"))
+    cents = parts_to_cents_rounded(F.col("_parts") * F.col("_cells"))
     computed = cents.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")
     return joined.select(
         "tienda_id",
@@ -485,7 +486,7 @@ def _reconcile_cell(sales: DataFrame, gold: DataFrame) -> DataFrame:
     raw = sales.select(
         "tienda_id",
         "categoria",
-        line_mills().alias("_mills"),
+        line_parts().alias("_parts"),
         F.lit(1).alias("_raw"),
         F.lit(None).cast("double").alias("_gold"),
         F.lit(None).cast("decimal(30,12)").alias("_gold_dec"),
@@ -493,22 +494,22 @@ def _reconcile_cell(sales: DataFrame, gold: DataFrame) -> DataFrame:
     stored = gold.select(
         "tienda_id",
         "categoria",
-        F.lit(None).cast("long").alias("_mills"),
+        F.lit(None).cast("long").alias("_parts"),
         F.lit(0).alias("_raw"),
         F.col("ingresos_totales").alias("_gold"),
         as_amount_decimal("ingresos_totales").alias("_gold_dec"),
     )
     cells = raw.unionByName(stored).groupBy("tienda_id", "categoria").agg(
-        F.coalesce(F.sum("_mills"), F.lit(0)).alias("_mills"),
+        F.coalesce(F.sum("_parts"), F.lit(0)).alias("_parts"),
         F.max("_raw").alias("_raw"),
         F.max("_gold").alias("guardado_en_gold"),
         F.sum("_gold_dec").alias("_gold_dec"),
     )
-    raw_amount = F.col("_mills").cast("decimal(22,0)") * F.lit(0.001).cast("decimal(3,3)")
+    raw_amount = F.col("_parts").cast("decimal(22,0)") * F.lit(1 / PARTS_PER_EURO).cast("decimal(5,5)")
     return cells.select(
         "tienda_id",
         "categoria",
-        F.when(F.col("_raw") == 1, euros_rounded("_mills")).alias("calculado_desde_bronze"),
+        F.when(F.col("_raw") == 1, euros_rounded("_parts")).alias("calculado_desde_bronze"),
         "guardado_en_gold",
         decimal_rounded(raw_amount - F.coalesce(F.col("_gold_dec"), F.lit(0))).alias("diferencia"),
     )

@@ -8,7 +8,7 @@ Distinct receipt counts are written as two aggregation levels, first per
 (group, ticket) and then per group. Spark then shuffles on (group, ticket),
 so a store that holds a large share of all lines is still spread over many
 tasks, and map-side partial aggregation shrinks the data before each
-shuffle. Money is summed in exact mills (see :mod:`tillpoint.functions.money`).
+shuffle. Money is summed in exact parts (see :mod:`tillpoint.functions.money`).
 
 Each report has a DuckDB SQL statement beside it, written independently
 over tables registered under their own names, which tests compare with.
@@ -23,9 +23,9 @@ from tillpoint.functions.money import (
     as_amount_decimal,
     decimal_rounded,
     euros_rounded,
-    line_mills,
-    mean_mills_rounded,
-    mills_to_euros,
+    line_parts,
+    mean_parts_rounded,
+    parts_to_euros,
     ratio_rounded,
     round_half_away,
 )
@@ -58,10 +58,10 @@ def gold_store_report(sales: DataFrame) -> DataFrame:
     ticket ids with null as one value. Repeated lines add revenue each time.
     """
     per_ticket = sales.groupBy("tienda_id", "categoria", "ticket_id").agg(
-        F.sum(line_mills()).alias("_mills")
+        F.sum(line_parts()).alias("_parts")
     )
     return per_ticket.groupBy("tienda_id", "categoria").agg(
-        mills_to_euros(F.coalesce(F.sum("_mills"), F.lit(0))).alias("ingresos_totales"),
+        parts_to_euros(F.coalesce(F.sum("_parts"), F.lit(0))).alias("ingresos_totales"),
         F.count(F.lit(1)).alias("total_tickets"),
     )
 
@@ -84,9 +84,9 @@ def top_stores(sales: DataFrame, k: int = 10) -> DataFrame:
     store has no priced line); ``tickets_emitidos`` counts distinct non-null
     ids. Ties break on fewer receipts, then store code.
     """
-    per_ticket = sales.groupBy("tienda_id", "ticket_id").agg(F.sum(line_mills()).alias("_mills"))
+    per_ticket = sales.groupBy("tienda_id", "ticket_id").agg(F.sum(line_parts()).alias("_parts"))
     stores = per_ticket.groupBy("tienda_id").agg(
-        euros_rounded(F.sum("_mills")).alias("total_ventas"),
+        euros_rounded(F.sum("_parts")).alias("total_ventas"),
         F.count("ticket_id").alias("tickets_emitidos"),
     )
     return stores.orderBy(
@@ -121,7 +121,7 @@ def top_stores_in_category(
     a null category never matches.
     """
     rows = sales.where(F.col("categoria") == F.lit(category))
-    stores = rows.groupBy("tienda_id").agg(mills_to_euros(F.sum(line_mills())).alias("ventas_fresco"))
+    stores = rows.groupBy("tienda_id").agg(parts_to_euros(F.sum(line_parts())).alias("ventas_fresco"))
     return stores.orderBy(F.desc_nulls_last("ventas_fresco"), F.asc_nulls_last("tienda_id")).limit(k)
 
 
@@ -160,9 +160,9 @@ def avg_line_by_category(sales: DataFrame) -> DataFrame:
     A per-line mean (the chain calls it "ticket medio"); null for a category
     without priced lines. Highest first.
     """
-    m = line_mills()
+    m = line_parts()
     cats = sales.groupBy("categoria").agg(
-        mean_mills_rounded(F.sum(m), F.count(m)).alias("ticket_medio")
+        mean_parts_rounded(F.sum(m), F.count(m)).alias("ticket_medio")
     )
     return cats.orderBy(F.desc_nulls_last("ticket_medio"), F.asc_nulls_last("categoria"))
 
@@ -202,7 +202,7 @@ def sales_by_hour(sales: DataFrame, skip_bad: bool = False, ts_col: str = "times
             .otherwise(F.raise_error(F.concat(F.lit("malformed sale time: "), ts)).cast("int"))
         )
     hours = rows.groupBy(hour.alias("hora_dia")).agg(
-        mills_to_euros(F.sum(line_mills())).alias("ventas_totales")
+        parts_to_euros(F.sum(line_parts())).alias("ventas_totales")
     )
     return hours.orderBy(F.asc_nulls_last("hora_dia"))
 
@@ -226,12 +226,12 @@ def category_summary(sales: DataFrame) -> DataFrame:
     despite its name, rounded half away from zero to two decimals.
     """
     per_ticket = sales.groupBy("categoria", "ticket_id").agg(
-        F.sum(line_mills()).alias("_mills"),
+        F.sum(line_parts()).alias("_parts"),
         F.sum("cantidad").alias("_units"),
         F.count("cantidad").alias("_lines"),
     )
     cats = per_ticket.groupBy("categoria").agg(
-        euros_rounded(F.sum("_mills")).alias("total_ventas"),
+        euros_rounded(F.sum("_parts")).alias("total_ventas"),
         F.count("ticket_id").alias("num_tickets"),
         ratio_rounded(F.sum("_units"), F.sum("_lines")).alias("items_por_ticket"),
     )
@@ -265,12 +265,12 @@ def ticket_basket_by_category(sales: DataFrame) -> DataFrame:
     per_ticket = (
         sales.where(F.col("ticket_id").isNotNull())
         .groupBy("categoria", "ticket_id")
-        .agg(F.sum(line_mills()).alias("_mills"), F.sum("cantidad").alias("_units"))
+        .agg(F.sum(line_parts()).alias("_parts"), F.sum("cantidad").alias("_units"))
     )
     tickets = F.count(F.lit(1))
     return per_ticket.groupBy("categoria").agg(
         tickets.alias("tickets"),
-        mean_mills_rounded(F.sum("_mills"), tickets).alias("importe_medio_ticket"),
+        mean_parts_rounded(F.sum("_parts"), tickets).alias("importe_medio_ticket"),
         ratio_rounded(F.sum("_units"), tickets).alias("unidades_medias_ticket"),
     )
 
@@ -302,10 +302,10 @@ def daily_store_category_sales(sales: DataFrame) -> DataFrame:
         "fecha", sale_date("timestamp", checked=True)
     )
     per_ticket = dated.groupBy("tienda_id", "categoria", "fecha", "ticket_id").agg(
-        F.sum(line_mills()).alias("_mills")
+        F.sum(line_parts()).alias("_parts")
     )
     return per_ticket.groupBy("tienda_id", "categoria", "fecha").agg(
-        mills_to_euros(F.coalesce(F.sum("_mills"), F.lit(0))).alias("ingresos"),
+        parts_to_euros(F.coalesce(F.sum("_parts"), F.lit(0))).alias("ingresos"),
         F.count("ticket_id").alias("tickets"),
     )
 
@@ -333,16 +333,16 @@ def store_hourly_baskets(sales: DataFrame) -> DataFrame:
     rows = sales.where(F.col("ticket_id").isNotNull() & is_valid_time("timestamp"))
     per_ticket = rows.groupBy(
         "tienda_id", hour_of_day("timestamp", checked=True).alias("hora_dia"), "ticket_id"
-    ).agg(F.sum(line_mills()).alias("_mills"))
+    ).agg(F.sum(line_parts()).alias("_parts"))
     cells = per_ticket.groupBy("tienda_id", "hora_dia").agg(
-        F.coalesce(F.sum("_mills"), F.lit(0)).alias("_mills"), F.count(F.lit(1)).alias("tickets")
+        F.coalesce(F.sum("_parts"), F.lit(0)).alias("_parts"), F.count(F.lit(1)).alias("tickets")
     )
     return cells.select(
         "tienda_id",
         "hora_dia",
         "tickets",
-        mills_to_euros("_mills").alias("ingresos"),
-        mean_mills_rounded(F.col("_mills"), F.col("tickets")).alias("importe_medio_ticket"),
+        parts_to_euros("_parts").alias("ingresos"),
+        mean_parts_rounded(F.col("_parts"), F.col("tickets")).alias("importe_medio_ticket"),
     )
 
 
@@ -375,7 +375,7 @@ def store_refund_rate(sales: DataFrame) -> DataFrame:
     """
     day = F.to_date(sale_date("timestamp", checked=True), "yyyy-MM-dd")
     monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
-    m = line_mills()
+    m = line_parts()
     weeks = (
         sales.where(is_valid_time("timestamp"))
         .select("tienda_id", F.date_format(monday, "yyyy-MM-dd").alias("semana"), m.alias("_m"))
@@ -388,8 +388,8 @@ def store_refund_rate(sales: DataFrame) -> DataFrame:
     return weeks.select(
         "tienda_id",
         "semana",
-        mills_to_euros("_gross").alias("ventas_brutas"),
-        mills_to_euros("_refund").alias("devoluciones"),
+        parts_to_euros("_gross").alias("ventas_brutas"),
+        parts_to_euros("_refund").alias("devoluciones"),
         (round_half_away(F.col("_refund") * 10000, F.col("_gross")).cast("double") / 10000).alias(
             "cuota_devolucion"
         ),
@@ -423,7 +423,7 @@ def true_ticket_kpis(sales: DataFrame) -> DataFrame:
     non-null stores exactly as stored.
     """
     return sales.agg(
-        mills_to_euros(F.coalesce(F.sum(line_mills()), F.lit(0))).alias("ingresos_totales"),
+        parts_to_euros(F.coalesce(F.sum(line_parts()), F.lit(0))).alias("ingresos_totales"),
         F.count_distinct("ticket_id").alias("tickets_procesados"),
         F.count_distinct("tienda_id").alias("tiendas_activas"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tillpoint.functions.money import plain_amount
 from tillpoint.operators.cleaning import clean_report, flag_lines
 from tillpoint.operators.enrich import ChatClient, complete_text, review_prompts, review_records
 from tillpoint.operators.reports import (
@@ -46,7 +47,8 @@ from tillpoint.sources.lake import (
     scan_gold,
     write_gold,
     views_registered,
-    write_reviews,
+    publish_reviews,
+    scan_reviews,
 )
 from tillpoint.sources.listing import bronze_files_to_read
 
@@ -88,10 +90,24 @@ def refresh_reviews(
     Stores the successful reviews in place of the older ones; with no sales
     or no successful call nothing is written. Returns the stored reviews.
     """
-    sales = scan_bronze(spark, root)
-    prompts = review_prompts(top_products(sales, k))
+    _write_new_reviews(spark, root, client_factory, k, as_of, max_partitions)
+    return scan_reviews(spark, root)
+
+
+def _write_new_reviews(
+    spark: SparkSession,
+    root: str,
+    client_factory: Callable[[], ChatClient],
+    k: int,
+    as_of: str | None = None,
+    max_partitions: int | None = None,
+) -> int:
+    """Store the reviews of a refresh; returns how many were written."""
+    if not LakeFS(spark, root).exists(join_path(root, BRONZE_DIR)):
+        return 0
+    prompts = review_prompts(top_products(scan_bronze(spark, root), k))
     replies = complete_text(prompts, client_factory, max_partitions=max_partitions)
-    return write_reviews(review_records(replies, as_of), root)
+    return publish_reviews(review_records(replies, as_of), root)
 
 
 STEP_SCHEMA = StructType([StructField("paso", StringType()), StructField("filas", LongType())])
@@ -111,10 +127,7 @@ def refresh_all(
     A failing step raises and later steps do not run.
     """
     appended = append_bronze(batch, root)
-    reviews = 0
-    if client_factory is not None:
-        stored = refresh_reviews(spark, root, client_factory, k)
-        reviews = 0 if stored is None else stored.count()
+    reviews = _write_new_reviews(spark, root, client_factory, k) if client_factory is not None else 0
     gold = refresh_gold(spark, root)
     gold_rows = 0 if gold is None else gold.count()
     return spark.createDataFrame(
@@ -133,7 +146,10 @@ class Dashboard:
     detail: DataFrame | None
 
     def as_frame(self) -> DataFrame:
-        """All parts in one long table: seccion, tienda_id, categoria, valor."""
+        """All parts in one long table: seccion, tienda_id, categoria, valor, total_tickets.
+
+        Amounts are plain decimal text; only the store detail has ``total_tickets``.
+        """
         k = self.kpis_formatted.select(
             F.stack(
                 F.lit(3),
@@ -144,7 +160,7 @@ class Dashboard:
         ).select(F.lit("kpi").alias("seccion"), F.lit(None).cast("string").alias("tienda_id"), "categoria", "valor")
         r = self.ranking.select(
             F.lit("ranking").alias("seccion"), "tienda_id", F.lit(None).cast("string").alias("categoria"),
-            F.col("ingresos_totales").cast("string").alias("valor"),
+            plain_amount("ingresos_totales").alias("valor"),
         )
         s = self.stores.select(
             F.lit("tiendas").alias("seccion"), "tienda_id", F.lit(None).cast("string").alias("categoria"),
@@ -155,12 +171,12 @@ class Dashboard:
             parts.append(
                 self.detail.select(
                     F.lit("detalle").alias("seccion"), "tienda_id", "categoria",
-                    F.col("ingresos_totales").cast("string").alias("valor"),
+                    plain_amount("ingresos_totales").alias("valor"), "total_tickets",
                 )
             )
-        out = parts[0]
+        out = parts[0].withColumn("total_tickets", F.lit(None).cast("long"))
         for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(p, allowMissingColumns=True)
         return out
 
 
@@ -249,8 +265,9 @@ def incremental_gold_merge(
     folds their lines into the incremental state (see
     :mod:`tillpoint.plans.incremental`) and publishes the report. A run
     interrupted after planning its files is finished with the same files on
-    the next call; a call with nothing new changes nothing. Returns the
-    published report.
+    the next call, and one interrupted before publishing is published then; a
+    call with nothing new changes nothing. SQL views of the lake that the
+    session has are registered again. Returns the published report.
     """
     state = GoldState(spark, state_root)
     run = state.last_committed() + 1
@@ -263,11 +280,22 @@ def incremental_gold_merge(
         if max_files is not None:
             todo = todo.limit(max_files)
         if todo.isEmpty():
+            if run and not state.is_published(run - 1):
+                return _publish_cells(spark, root, state, run - 1)
             return scan_gold(spark, root)
         state.plan_files(todo, run)
         planned = state.planned_files(run)
     keys = [r.clave for r in planned.collect()]
     lines = spark.read.schema(SALES).parquet(*[escape_glob(join_path(root, k)) for k in keys])
     lines = lines.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
-    cells = state.fold(lines, run)
-    return write_gold(cells_to_gold(cells), root, GOLD_DIR)
+    state.fold(lines, run)
+    return _publish_cells(spark, root, state, run)
+
+
+def _publish_cells(spark: SparkSession, root: str, state: GoldState, run: int) -> DataFrame:
+    """Publish the report of a committed run and note that it is out."""
+    gold = write_gold(cells_to_gold(state.cells(run)), root, GOLD_DIR)
+    state.mark_published(run)
+    if views_registered(spark, root):
+        register_views(spark, root)
+    return gold

@@ -295,21 +295,28 @@ def write_gold(gold: DataFrame, root: str, table: str = GOLD_DIR) -> DataFrame:
     return publish_table(gold.select(*[f.name for f in GOLD.fields]), root, table, GOLD)
 
 
-def write_reviews(reviews: DataFrame, root: str) -> DataFrame | None:
-    """Replace the stored reviews with new rows, unless there are none.
+def publish_reviews(reviews: DataFrame, root: str) -> int:
+    """Replace the stored reviews with new rows, unless there are none; returns how many.
 
     The new rows are written once to staging and inspected there, so a
     model-calling plan behind ``reviews`` runs only once. With no new rows
-    nothing is published and the older reviews (or ``None``) are returned.
+    nothing is published and the older reviews stay.
     Reviews live outside the raw prefix, so raw reads never pick them up.
     """
     spark = reviews.sparkSession
     fs, staging, rid = _stage(reviews.select(*[f.name for f in REVIEWS.fields]), root, REVIEWS_DIR)
-    if spark.read.parquet(escape_glob(staging)).isEmpty():
+    rows = spark.read.parquet(escape_glob(staging)).count()
+    if rows:
+        swap_in(fs, root, REVIEWS_DIR, staging, rid)
+    else:
         fs.delete_own(staging)
-        return scan_reviews(spark, root)
-    swap_in(fs, root, REVIEWS_DIR, staging, rid)
-    return spark.read.schema(REVIEWS).parquet(escape_glob(join_path(root, REVIEWS_DIR)))
+    return rows
+
+
+def write_reviews(reviews: DataFrame, root: str) -> DataFrame | None:
+    """Publish new review rows, if any; returns the stored reviews (``None`` if there are none at all)."""
+    publish_reviews(reviews, root)
+    return scan_reviews(reviews.sparkSession, root)
 
 
 # ---------------------------------------------------------------------------
