@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,8 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillpoint.sources.fs import LakeFS
-
 SLICE_BYTES = 4 << 20
 
 
@@ -64,8 +63,16 @@ def map_slices(
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the session's checkpoint folder, which every executor reaches."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """A new folder under the session's checkpoint folder, which every executor reaches.
+
+    A session that runs in a single process gets a temporary checkpoint folder
+    if it has none; a cluster must name a shared one.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = context.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{root.rstrip('/')}/{name}-{spark.sparkContext._jvm.java.util.UUID.randomUUID()}"
@@ -77,8 +84,3 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def dropped(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``work_folder`` named in this run."""
-    LakeFS(spark, path).delete_own(path)
