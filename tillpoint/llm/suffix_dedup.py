@@ -11,6 +11,7 @@ other and give the smallest document that holds them.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from tillpoint.llm.passages import Text
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 20
 BLOCK_BYTES = 2 << 20
+#: Suffixes whose bytes a block holds at a time while it sorts them (more if one bucket has more).
+SORTED = 1 << 17
 _LAST = np.iinfo(np.int64).max
 _SYMBOLS = passages.mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FOUND = np.dtype([("at", "<u4"), ("first", "<i8")])
@@ -82,28 +85,40 @@ def merge(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int, i
 
 
 class Run:
-    """The distinct suffixes of a block in sorted order within buckets, with the smallest owner of each."""
+    """The distinct suffixes of a block in sorted order within buckets, with the smallest owner of each.
 
-    def __init__(self, suffixes: np.ndarray, spread: np.ndarray, owner: np.ndarray, buckets: int):
-        count, window = suffixes.shape
+    ``windows`` views all windows of the block's bytes. A few buckets are
+    sorted at a time, and suffixes are kept as places, not as copied bytes.
+    """
+
+    def __init__(self, windows: np.ndarray, start: np.ndarray, spread: np.ndarray, owner: np.ndarray, buckets: int):
+        self.windows, count, width = windows, len(start), windows.shape[1]
         bucket = (spread % np.uint64(buckets)).astype(np.int64)
-        padded = np.zeros((count, -(-window // 8) * 8), np.uint8)
-        padded[:, :window] = suffixes
-        order = np.lexsort((owner, *padded.view(">u8").T[::-1], bucket))
-        suffixes, bucket = suffixes[order], bucket[order]
-        differ = suffixes[1:] != suffixes[:-1]
-        new = np.concatenate([np.ones(min(count, 1), bool), differ.any(axis=1) | (bucket[1:] != bucket[:-1])])
-        opening = np.flatnonzero(new)
+        order = np.argsort(bucket, kind="stable")
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+        cuts = np.unique(np.append(edges[np.searchsorted(edges, np.arange(0, count, SORTED))], count)).tolist()
+        new = np.zeros(count, bool)
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            rows = order[a:b]
+            padded = np.zeros((b - a, -(-width // 8) * 8), np.uint8)
+            padded[:, :width] = windows[start[rows]]
+            parts = padded.view(">u8")
+            within = np.lexsort((owner[rows], *parts.T[::-1], bucket[rows]))
+            order[a:b] = rows[within]
+            parts = parts[within]
+            new[a] = True
+            new[a + 1 : b] = (parts[1:] != parts[:-1]).any(axis=1) | (np.diff(bucket[order[a:b]]) > 0)
         self.of = np.empty(count, np.int64)
         self.of[order] = np.cumsum(new) - 1
-        self.suffixes, self.bucket, self.owner = suffixes[opening], bucket[opening], owner[order][opening]
+        kept = order[new]
+        self.start, self.bucket, self.owner = start[kept], bucket[kept], owner[kept]
 
     def sent(self, block: int) -> pa.RecordBatch:
         """One front-coded run per bucket."""
         rows = []
         edges = np.flatnonzero(np.diff(self.bucket, prepend=-1, append=-1)).tolist()
         for a, b in zip(edges, edges[1:], strict=False):
-            own = self.suffixes[a:b]
+            own = self.windows[self.start[a:b]]
             shared = np.zeros(b - a, np.uint8)
             shared[1:] = (own[1:] != own[:-1]).argmax(axis=1)
             tails = own[np.arange(own.shape[1]) >= shared[:, None]]
@@ -131,14 +146,15 @@ def _strings(shared: bytes, tails: bytes, window: int) -> Iterator[tuple[int, by
 def _merged(table: pa.Table, window: int) -> pa.Table:
     """Tell each block which of a bucket's suffixes have a smaller owner elsewhere."""
     rows = table.to_pylist()
-    owners = [passages.unplaned(r["owners"], np.int64).tolist() for r in rows]
-    found: list[list[tuple[int, int]]] = [[] for _ in rows]
+    owners = [array("q", passages.unplaned(r["owners"], np.int64).tobytes()) for r in rows]
+    places, firsts = [array("q") for _ in rows], [array("q") for _ in rows]
 
     def settle(group: list[tuple[int, int]]) -> None:
         first = min(owners[run][at] for run, at in group)
         for run, at in group:
             if owners[run][at] > first:
-                found[run].append((at, first))
+                places[run].append(at)
+                firsts[run].append(first)
 
     group: list[tuple[int, int]] = []
     for run, at, shared in merge([_strings(r["shared"], r["tails"], window) for r in rows]):
@@ -149,7 +165,13 @@ def _merged(table: pa.Table, window: int) -> pa.Table:
         group.append((run, at))
     if len(group) > 1:
         settle(group)
-    return passages.reply_table([(r["block"], r["bucket"], np.array(f, _FOUND).tobytes()) for r, f in zip(rows, found, strict=True) if f])
+    replies = []
+    for row, at, first in zip(rows, places, firsts, strict=True):
+        if at:
+            found = np.empty(len(at), _FOUND)
+            found["at"], found["first"] = at, first
+            replies.append((row["block"], row["bucket"], found.tobytes()))
+    return passages.reply_table(replies)
 
 
 class ByteBlock:
@@ -175,10 +197,10 @@ class ByteBlock:
         start, piece = self.text.windows_of(np.where(many, 3, np.where(first == owner, other, 0)))
         window = self.text.window
         if len(start):
-            suffixes = np.lib.stride_tricks.sliding_window_view(self.bytes, window)[start]
+            windows = np.lib.stride_tricks.sliding_window_view(self.bytes, window)
         else:
-            suffixes = np.empty((0, window), np.uint8)
-        return whole, Run(suffixes, self.text.hashes(start, start + window), owner[piece], buckets), start, owner[piece]
+            windows = np.empty((0, window), np.uint8)
+        return whole, Run(windows, start, self.text.hashes(start, start + window), owner[piece], buckets), start, owner[piece]
 
 
 def remove_repeats(
