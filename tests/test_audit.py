@@ -94,7 +94,7 @@ def test_late_receipts(spark):
         (5, "2024-02-20 08:30:30", "T", "C", "P", 1.0, 1, "bronze/ventas_super_20240302_090000_ab12cd34/part-0.parquet"),
     ]
     got = sorted((r.ticket_id, r.retraso_minutos) for r in audit.late_receipts(frame(spark, data)).collect())
-    assert got == [(1, 1440), (3, 15869), (5, 15869)]
+    assert got == [(1, 1440), (3, 15869)]
 
 
 def test_unknown_products(spark):

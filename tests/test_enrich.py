@@ -2,6 +2,7 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
 
 from tests import stub_clients
 from tillpoint.operators import enrich
@@ -62,3 +63,10 @@ def test_refresh_counts_only_reviews_it_wrote(spark, tiny_batches, lake_root):
     b1, b2 = tiny_batches
     assert {r.paso: r.filas for r in jobs.refresh_all(spark, lake_root, b1, stub_clients.echo).collect()}["reviews"] > 0
     assert {r.paso: r.filas for r in jobs.refresh_all(spark, lake_root, b2, stub_clients.down).collect()}["reviews"] == 0
+
+
+def test_model_calls_use_several_tasks(spark):
+    prompts = spark.range(40, numPartitions=1).selectExpr("cast(id as string) as prompt")
+    out = enrich.complete_text(prompts, stub_clients.flaky)
+    assert out.count() == 40
+    assert out.select(F.spark_partition_id()).distinct().count() > 1

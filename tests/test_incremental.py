@@ -1,5 +1,7 @@
 """Incremental report maintenance: batch merges and a restarted stream."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tillpoint.operators.reports import gold_store_report, sales_by_hour
@@ -158,3 +160,16 @@ def test_merge_stopped_before_publishing_is_published_by_the_next_call(spark, ti
             pass
     merged = jobs.incremental_gold_merge(spark, root, listing, state)
     assert rows(merged) == rows(gold_store_report(lake.scan_bronze(spark, root)))
+
+
+def test_stream_refuses_the_state_of_another_checkpoint(spark, tiny_batches, tmp_path):
+    root, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    lake.append_bronze(tiny_batches[0], root)
+    gold_stream.incremental_gold_stream(spark, root, str(tmp_path / "first"), state).awaitTermination()
+    before = rows(lake.scan_gold(spark, root))
+    lake.append_bronze(tiny_batches[1], root)
+    with pytest.raises(StreamingQueryException, match="belongs to"):
+        gold_stream.incremental_gold_stream(spark, root, str(tmp_path / "second"), state).awaitTermination()
+    with pytest.raises(ValueError, match="belongs to"):
+        jobs.incremental_gold_merge(spark, root, listing_of(spark, root)[0], state)
+    assert rows(lake.scan_gold(spark, root)) == before

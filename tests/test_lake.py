@@ -76,6 +76,7 @@ def test_append_bronze_validates_and_never_collides(spark, tiny_batches, lake_ro
     got = lake.scan_bronze(spark, lake_root)
     assert got.count() == 14
     assert got.select(F.regexp_extract("archivo", "^(bronze/[^/]+)/", 1)).distinct().count() == 3
+    assert got.where(~F.col("archivo").rlike(r"/ventas_super_[0-9]{8}_[0-9]{6}\.parquet$")).isEmpty()
 
 
 def test_union_batches(spark, tiny_batches):
@@ -212,3 +213,48 @@ def test_root_with_glob_characters(spark, tiny, tiny_batches, tmp_path):
     assert lake.write_reviews(review, root).count() == 1
     clean, held = jobs.write_quarantine(quarantine_invalid_lines(tiny), root)
     assert clean.count() == 9 and held.count() == 0
+
+
+def test_a_stop_at_any_step_leaves_a_report(spark, tiny, lake_root, monkeypatch):
+    old = spark.createDataFrame([("T9", "C", 1.5, 2)], GOLD)
+    lake.write_gold(old, lake_root)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    for step in ("write_snapshot", "switch_to"):
+        with monkeypatch.context() as m:
+            m.setattr(lake, step, stopped)
+            with pytest.raises(KeyboardInterrupt):
+                lake.write_gold(gold_store_report(tiny), lake_root)
+        assert [tuple(r) for r in lake.scan_gold(spark, lake_root).collect()] == [("T9", "C", 1.5, 2)]
+    lake.write_gold(gold_store_report(tiny), lake_root)
+    assert lake.scan_gold(spark, lake_root).count() == 5
+
+
+def test_view_over_a_replaced_report_keeps_working(spark, tiny, tiny_batches, lake_root):
+    lake.append_bronze(tiny_batches[0], lake_root)
+    lake.write_gold(spark.createDataFrame([("T9", "C", 1.5, 2)], GOLD), lake_root)
+    lake.register_views(spark, lake_root)
+    lake.write_gold(gold_store_report(tiny), lake_root)
+    assert spark.sql("SELECT * FROM v_gold_reporte").count() == 1
+    lake.register_views(spark, lake_root)
+    assert spark.sql("SELECT * FROM v_gold_reporte").count() == 5
+
+
+def test_quarantine_switches_both_tables_together(spark, tiny, dirty, lake_root, monkeypatch):
+    from tillpoint.operators.audit import quarantine_invalid_lines
+
+    assert jobs.read_quarantine(spark, lake_root) is None
+    jobs.write_quarantine(quarantine_invalid_lines(tiny), lake_root)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "switch_to", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.write_quarantine(quarantine_invalid_lines(dirty), lake_root)
+    assert [df.count() for df in jobs.read_quarantine(spark, lake_root)] == [9, 0]
+    jobs.write_quarantine(quarantine_invalid_lines(dirty), lake_root)
+    assert [df.count() for df in jobs.read_quarantine(spark, lake_root)] == [0, 6]

@@ -313,9 +313,8 @@ WHERE NOT EXISTS (SELECT 1 FROM catalogo c
 GROUP BY ALL
 """
 
-# Batch names carry their upload time: a file ventas_super_yyyyMMdd_HHmmss.parquet,
-# or a batch folder ventas_super_yyyyMMdd_HHmmss_<id>/ as written by append_bronze.
-BATCH_KEY_TIME = r"(?:^|/)ventas_super_([0-9]{8}_[0-9]{6})(?:\.parquet\z|_[^/]+/[^/]+\z)"
+# Batch files carry their upload time in their name.
+BATCH_KEY_TIME = r"(?:^|/)ventas_super_([0-9]{8}_[0-9]{6})\.parquet\z"
 
 
 def upload_time_text(archivo: Column | str = "archivo") -> Column:

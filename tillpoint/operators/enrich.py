@@ -61,7 +61,8 @@ def complete_text(
     """Rows plus ``solicitado`` (call time), ``respuesta`` and ``error``.
 
     One call per row; an exception is caught and stored in ``error`` with a
-    null reply. ``max_partitions`` caps the number of concurrent callers.
+    null reply. Rows are dealt out to as many tasks as the session runs at a
+    time, or to ``max_partitions``, which caps the number of concurrent callers.
     Calls are side effects in a lazy plan: materialise the result once
     (write it) rather than running several actions on it.
     """
@@ -91,8 +92,8 @@ def complete_text(
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pdf.assign(solicitado=stamps, respuesta=replies, error=errors)
 
-    source = df.repartition(max_partitions) if max_partitions else df
-    return source.mapInPandas(call_partition, out_schema)
+    callers = max_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(callers).mapInPandas(call_partition, out_schema)
 
 
 def review_records(responses: DataFrame, as_of: str | None = None) -> DataFrame:

@@ -28,20 +28,17 @@ from tillpoint.operators.reports import (
 from tillpoint.plans.incremental import GoldState, cells_to_gold
 from tillpoint.schemas import (
     BRONZE_DIR,
+    CHECKED_LINES_DIR,
     CLEAN_GOLD_DIR,
-    CLEAN_LINES_DIR,
     GOLD_DIR,
-    QUARANTINE_DIR,
     SALES,
     SALES_COLUMNS,
 )
-from tillpoint.sources.fs import LakeFS, escape_glob, join_path, run_id
+from tillpoint.sources.fs import LakeFS, escape_glob, join_path
 from tillpoint.sources.lake import (
     file_key,
-    swap_in,
     append_bronze,
     check_bronze_schemas,
-    publish_table,
     register_views,
     scan_bronze,
     scan_gold,
@@ -49,6 +46,10 @@ from tillpoint.sources.lake import (
     views_registered,
     publish_reviews,
     scan_reviews,
+    snapshot_path,
+    switch_to,
+    published_path,
+    write_snapshot,
 )
 from tillpoint.sources.listing import bronze_files_to_read
 
@@ -64,14 +65,11 @@ def refresh_gold(spark: SparkSession, root: str, check_schemas: bool = True) ->
     registered again so that they show the new files and report. Returns the published
     report read back (``None`` if there is none at all).
     """
-    if not LakeFS(spark, root).exists(join_path(root, BRONZE_DIR)):
-        return scan_gold(spark, root)
-    sales = scan_bronze(spark, root)
-    if not sales.inputFiles():
+    if not LakeFS(spark, root).has_file(join_path(root, BRONZE_DIR), ".parquet"):
         return scan_gold(spark, root)
     if check_schemas:
         check_bronze_schemas(spark, root)
-    published = write_gold(gold_store_report(sales), root)
+    published = write_gold(gold_store_report(scan_bronze(spark, root)), root)
     if views_registered(spark, root):
         register_views(spark, root)
     return published
@@ -205,36 +203,31 @@ def dashboard_read(spark: SparkSession, root: str, store: str | None = None) ->
 def write_quarantine(flagged: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write usable lines and quarantined lines (with ``motivo``) as two tables.
 
-    One pass: the flagged lines are written once to staging, partitioned by
-    whether they are quarantined, and each partition folder is then swapped
-    in as its own table (previous versions move to ``_history``). Returns
-    both tables read back; together they hold every input line.
+    One pass: both are parts of one snapshot, partitioned by whether a line
+    is quarantined, so readers get both tables of a run or neither. Returns
+    them read back; together they hold every input line.
     """
     spark = flagged.sparkSession
-    fs = LakeFS(spark, root)
-    rid = run_id()
-    staging = join_path(root, "_staging", f"silver-{rid}")
-    try:
-        flagged.withColumn("cuarentena", F.col("motivo").isNotNull()).write.partitionBy(
-            "cuarentena"
-        ).parquet(staging)
-    except Exception:
-        if fs.exists(staging):
-            fs.delete_own(staging)
-        raise
-    clean_schema = flagged.drop("motivo").schema
-    for held, table, schema in (
-        (False, CLEAN_LINES_DIR, clean_schema),
-        (True, QUARANTINE_DIR, flagged.schema),
-    ):
-        part = join_path(staging, f"cuarentena={'true' if held else 'false'}")
-        if not fs.exists(part):
-            spark.createDataFrame([], schema).write.parquet(part)
-        swap_in(fs, root, table, part, rid)
-    return (
-        spark.read.schema(clean_schema).parquet(escape_glob(join_path(root, CLEAN_LINES_DIR))),
-        spark.read.schema(flagged.schema).parquet(escape_glob(join_path(root, QUARANTINE_DIR))),
-    )
+    parted = flagged.withColumn("cuarentena", F.col("motivo").isNotNull())
+    snapshot = write_snapshot(parted, root, CHECKED_LINES_DIR, "cuarentena")
+    for part in _checked_parts(snapshot_path(root, CHECKED_LINES_DIR, snapshot)):
+        if not LakeFS(spark, root).exists(part):
+            spark.createDataFrame([], flagged.schema).write.parquet(part)
+    switch_to(spark, root, CHECKED_LINES_DIR, snapshot)
+    return read_quarantine(spark, root)
+
+
+def _checked_parts(path: str) -> tuple[str, str]:
+    return join_path(path, "cuarentena=false"), join_path(path, "cuarentena=true")
+
+
+def read_quarantine(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
+    """The stored usable lines and quarantined lines, or ``None`` when there are none yet."""
+    path = published_path(spark, root, CHECKED_LINES_DIR)
+    if path is None:
+        return None
+    clean, held = (spark.read.parquet(escape_glob(part)) for part in _checked_parts(path))
+    return clean.drop("motivo"), held
 
 
 def refresh_clean_gold(
@@ -270,6 +263,7 @@ def incremental_gold_merge(
     session has are registered again. Returns the published report.
     """
     state = GoldState(spark, state_root)
+    state.claim("batch-files")
     run = state.last_committed() + 1
     planned = state.planned_files(run)
     if planned is None:

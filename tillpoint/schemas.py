@@ -66,8 +66,7 @@ BRONZE_DIR = "bronze"
 GOLD_DIR = "gold/store_report"
 CLEAN_GOLD_DIR = "gold/store_report_clean"
 REVIEWS_DIR = "reviews/product_reviews"
-CLEAN_LINES_DIR = "silver/ventas_validas"
-QUARANTINE_DIR = "silver/ventas_cuarentena"
+CHECKED_LINES_DIR = "silver/ventas"
 
 # Time format of stored sale and review times (wall clock, no zone).
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

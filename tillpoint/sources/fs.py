@@ -56,6 +56,23 @@ class LakeFS:
         """Remove a directory that the calling job created itself in this run."""
         self._fs.delete(self._path(path), True)
 
+    def create_empty(self, path: str) -> None:
+        """Create an empty file in one step; raises if it exists."""
+        if not self._fs.createNewFile(self._path(path)):
+            raise OSError(f"{path} exists already")
+
+    def has_file(self, path: str, suffix: str) -> bool:
+        """True if a visible file with the suffix lies at any depth; stops listing at the first."""
+        p = self._path(path)
+        if not self._fs.exists(p):
+            return False
+        files = self._fs.listFiles(p, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if name.endswith(suffix) and name[0] not in "._":
+                return True
+        return False
+
     def list_names(self, path: str) -> list[str]:
         """Names of the entries directly under a directory ([] if it is missing)."""
         p = self._path(path)

@@ -5,15 +5,21 @@ Layout under one root URI (any Hadoop file system)::
     <root>/bronze/...                 raw batch files (*.parquet, any depth)
     <root>/gold/store_report/         published store-by-category report
     <root>/reviews/product_reviews/   stored product reviews
-    <root>/_staging/, <root>/_history/  work areas of the publishing steps
-
-Raw batches are only ever added: each append writes a new batch folder with
-Spark's unique part-file names, staged outside the raw prefix and moved in
-with one rename, so a batch becomes visible whole. Reporting tables are
-written to a staging folder first and swapped in only after a complete
-write, so a failed run leaves the previous table readable; the replaced
-table is kept under ``_history``. One writer per table is assumed; the swap
-is not atomic for concurrent readers on object stores.
+    <root>/_staging/                  batches being written
+
+A published table is a folder of its own::
+
+    snapshots/<id>/             one complete version of the table
+    published/<number>_<id>     an empty file; the highest number is current
+
+Raw batches are only ever added: each append writes a new batch folder,
+staged outside the raw prefix and moved in with one rename, so a batch
+becomes visible whole. A reporting table is replaced by writing a new
+snapshot and then creating its empty file under ``published``. Snapshots
+never move, so a run that stops anywhere leaves the old or the new table
+readable, and a DataFrame or view over an older snapshot keeps working.
+Old snapshots stay until the lake's owner removes them. One writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -96,12 +102,27 @@ def scan_glob(spark: SparkSession, root: str, pattern: str = "bronze/*.parquet")
     return df.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
 
 
+def _publications(spark: SparkSession, root: str, table: str) -> list[tuple[int, str]]:
+    """Number and snapshot id of each publication of a table, in order."""
+    names = LakeFS(spark, root).list_names(join_path(root, table, "published"))
+    parts = (name.split("_", 1) for name in names if name[0].isdigit())
+    return sorted((int(number), snapshot) for number, snapshot in parts)
+
+
+def snapshot_path(root: str, table: str, snapshot: str) -> str:
+    return join_path(root, table, "snapshots", snapshot)
+
+
+def published_path(spark: SparkSession, root: str, table: str) -> str | None:
+    """Folder of a table's current snapshot, or ``None`` when it has not been published yet."""
+    found = _publications(spark, root, table)
+    return snapshot_path(root, table, found[-1][1]) if found else None
+
+
 def scan_table(spark: SparkSession, root: str, table: str, schema) -> DataFrame | None:
     """A published table, or ``None`` when it has not been published yet."""
-    path = join_path(root, table)
-    if not LakeFS(spark, root).exists(path):
-        return None
-    return spark.read.schema(schema).parquet(escape_glob(path))
+    path = published_path(spark, root, table)
+    return None if path is None else spark.read.schema(schema).parquet(escape_glob(path))
 
 
 def scan_gold(spark: SparkSession, root: str, table: str = GOLD_DIR) -> DataFrame | None:
@@ -227,8 +248,10 @@ def append_bronze(batch: DataFrame, root: str) -> int:
 
     The batch must have exactly the seven sales columns with their types
     (in any order), else it is refused before anything is written. It is
-    written as a new folder ``bronze/ventas_super_<yyyyMMdd_HHmmss>_<id>/``
-    (created on first use) and earlier batches are never touched.
+    written as a new folder ``bronze/<yyyyMMdd_HHmmss>_<id>/`` (created on
+    first use) and earlier batches are never touched. Each file in it is
+    called ``<number>/ventas_super_<yyyyMMdd_HHmmss>.parquet``, as readers
+    take the upload time from the file name.
     """
     problems = schema_mismatch(batch.schema, SALES)
     if problems:
@@ -237,57 +260,52 @@ def append_bronze(batch: DataFrame, root: str) -> int:
     fs = LakeFS(spark, root)
     rid = run_id()
     staging = join_path(root, "_staging", f"bronze-{rid}")
-    target = join_path(root, BRONZE_DIR, f"ventas_super_{rid}")
+    name = f"ventas_super_{rid.rsplit('_', 1)[0]}.parquet"
     try:
         batch.select(*SALES_COLUMNS).write.parquet(staging)
         rows = spark.read.parquet(escape_glob(staging)).count()
+        parts = [n for n in fs.list_names(staging) if n.endswith(".parquet")]
+        for number, part in enumerate(sorted(parts)):
+            fs.rename(join_path(staging, part), join_path(staging, str(number), name))
     except Exception:
         if fs.exists(staging):
             fs.delete_own(staging)
         raise
     fs.mkdirs(join_path(root, BRONZE_DIR))
-    fs.rename(staging, target)
+    fs.rename(staging, join_path(root, BRONZE_DIR, rid))
     return rows
 
 
-def _stage(df: DataFrame, root: str, table: str) -> tuple[LakeFS, str, str]:
-    """Write ``df`` completely to a fresh staging folder; returns (fs, staging, run id)."""
-    fs = LakeFS(df.sparkSession, root)
-    rid = run_id()
-    staging = join_path(root, "_staging", f"{table.replace('/', '-')}-{rid}")
+def write_snapshot(df: DataFrame, root: str, table: str, partition_by: str | None = None) -> str:
+    """Write a new version of a table that readers don't see yet; returns its id."""
+    snapshot = run_id()
+    path = snapshot_path(root, table, snapshot)
     try:
-        df.write.parquet(staging)
+        df.write.parquet(path, partitionBy=partition_by)
     except Exception:
-        if fs.exists(staging):
-            fs.delete_own(staging)
+        fs = LakeFS(df.sparkSession, root)
+        if fs.exists(path):
+            fs.delete_own(path)
         raise
-    return fs, staging, rid
+    return snapshot
 
 
-def swap_in(fs: LakeFS, root: str, table: str, staging: str, rid: str) -> None:
-    """Replace the table with the staged one; the old one moves to ``_history``."""
-    target = join_path(root, table)
-    backup = join_path(root, "_history", table, rid)
-    had_old = fs.exists(target)
-    if had_old:
-        fs.rename(target, backup)
-    try:
-        fs.rename(staging, target)
-    except Exception:
-        if had_old:
-            fs.rename(backup, target)
-        raise
+def switch_to(spark: SparkSession, root: str, table: str, snapshot: str) -> None:
+    """Make a completely written snapshot the table's current one."""
+    earlier = _publications(spark, root, table)
+    number = earlier[-1][0] + 1 if earlier else 1
+    LakeFS(spark, root).create_empty(join_path(root, table, "published", f"{number:08d}_{snapshot}"))
 
 
 def publish_table(df: DataFrame, root: str, table: str, schema) -> DataFrame:
-    """Write a table to staging, then swap it in for the published one.
+    """Write a table completely, then make it the published one; returns it read back.
 
-    If computing or writing fails, the previously published table is left
-    as it was. Returns the published table read back.
+    If computing or writing fails, the previously published table stays.
     """
-    fs, staging, rid = _stage(df, root, table)
-    swap_in(fs, root, table, staging, rid)
-    return df.sparkSession.read.schema(schema).parquet(escape_glob(join_path(root, table)))
+    spark = df.sparkSession
+    snapshot = write_snapshot(df, root, table)
+    switch_to(spark, root, table, snapshot)
+    return spark.read.schema(schema).parquet(escape_glob(snapshot_path(root, table, snapshot)))
 
 
 def write_gold(gold: DataFrame, root: str, table: str = GOLD_DIR) -> DataFrame:
@@ -298,18 +316,19 @@ def write_gold(gold: DataFrame, root: str, table: str = GOLD_DIR) -> DataFrame:
 def publish_reviews(reviews: DataFrame, root: str) -> int:
     """Replace the stored reviews with new rows, unless there are none; returns how many.
 
-    The new rows are written once to staging and inspected there, so a
+    The new rows are written once as a snapshot and counted there, so a
     model-calling plan behind ``reviews`` runs only once. With no new rows
     nothing is published and the older reviews stay.
     Reviews live outside the raw prefix, so raw reads never pick them up.
     """
     spark = reviews.sparkSession
-    fs, staging, rid = _stage(reviews.select(*[f.name for f in REVIEWS.fields]), root, REVIEWS_DIR)
-    rows = spark.read.parquet(escape_glob(staging)).count()
+    snapshot = write_snapshot(reviews.select(*[f.name for f in REVIEWS.fields]), root, REVIEWS_DIR)
+    path = snapshot_path(root, REVIEWS_DIR, snapshot)
+    rows = spark.read.schema(REVIEWS).parquet(escape_glob(path)).count()
     if rows:
-        swap_in(fs, root, REVIEWS_DIR, staging, rid)
+        switch_to(spark, root, REVIEWS_DIR, snapshot)
     else:
-        fs.delete_own(staging)
+        LakeFS(spark, root).delete_own(path)
     return rows
 
 
