@@ -31,3 +31,17 @@ def test_approx_report_shuffles_sketches_only(spark, data_dir):
     assert text.count("Exchange hashpartitioning") == 1
     exact = plan(tables.gold_store_report(spark, f"{data_dir}/sf0.01"))
     assert exact.count("Exchange hashpartitioning") == 2
+
+
+def test_repeated_lines_shuffle_hashes_before_rows(spark, tmp_path, monkeypatch):
+    from tillpoint.operators import audit
+    from tillpoint.schemas import SALES_WITH_FILE
+
+    rows = [(1, "t", "T", "C", "P", price, 1, "f") for price in (0.0, -0.0, float("nan"), float("nan"), None, 2.0)]
+    spark.createDataFrame(rows, SALES_WITH_FILE).write.parquet(str(tmp_path / "lines"))
+    stored, keep = [], audit.checkpointed
+    monkeypatch.setattr(audit, "checkpointed", lambda df: stored.append(df) or keep(df))
+    found = audit.repeated_line_groups(spark.read.parquet(str(tmp_path / "lines")))
+    assert sorted((str(abs(r.precio_unitario)), r.veces) for r in found.collect()) == [("0.0", 2), ("nan", 2)]
+    assert stored[0].columns == ["_line"] and "Exchange hashpartitioning(_line" in plan(stored[0])
+    assert "BroadcastHashJoin" in plan(found)

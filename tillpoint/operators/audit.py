@@ -27,6 +27,8 @@ from tillpoint.sources.fs import broadcast_if_small, checkpointed
 MAX_BROADCAST_FILES = 1_000_000
 # Largest per-label table (one row per distinct product label) broadcast to the raw lines.
 MAX_BROADCAST_LABELS = 1_000_000
+# Most line hashes (8 bytes each) broadcast to the raw lines.
+MAX_BROADCAST_HASHES = 5_000_000
 
 
 def bronze_row_count(sales: DataFrame) -> DataFrame:
@@ -93,25 +95,24 @@ SELECT CAST(count(*) AS BIGINT) AS total_filas FROM v WHERE d = (SELECT max(d) F
 def batch_quality_report(sales: DataFrame) -> DataFrame:
     """Per batch file: line count and the count of each kind of defect.
 
-    One aggregation over whole rows gives both the repeat count and the
-    per-row defect flags (constant within a group of equal rows); a second,
-    small one rolls the groups up per file.
+    Defects are counted per file directly, with partial sums before the
+    shuffle; repeats come from :func:`repeated_line_groups`.
     """
     p, q = F.col("precio_unitario"), F.col("cantidad")
-    groups = sales.groupBy(*SALES_WITH_FILE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-
-    def weighted(flag: Column) -> Column:
-        return F.sum(F.when(flag, F.col("_n")).otherwise(F.lit(0)))
-
-    return groups.groupBy("archivo").agg(
-        F.sum("_n").alias("filas"),
-        weighted(F.col("ticket_id").isNull()).alias("ticket_nulo"),
-        weighted(is_bad_time("timestamp")).alias("fecha_invalida"),
-        weighted(p.isNull()).alias("precio_nulo"),
-        weighted(F.coalesce(p <= 0, F.lit(False))).alias("precio_no_positivo"),
-        weighted(q.isNull()).alias("cantidad_nula"),
-        weighted(F.coalesce(q <= 0, F.lit(False))).alias("cantidad_no_positiva"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("filas_repetidas"),
+    files = sales.groupBy("archivo").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_if(F.col("ticket_id").isNull()).alias("ticket_nulo"),
+        F.count_if(is_bad_time("timestamp")).alias("fecha_invalida"),
+        F.count_if(p.isNull()).alias("precio_nulo"),
+        F.count_if(p <= 0).alias("precio_no_positivo"),
+        F.count_if(q.isNull()).alias("cantidad_nula"),
+        F.count_if(q <= 0).alias("cantidad_no_positiva"),
+    )
+    repeats = repeated_line_groups(sales).groupBy(F.col("archivo").alias("_file")).agg(
+        F.sum(F.col("veces") - 1).alias("_repeats")
+    )
+    return files.join(repeats, F.col("archivo").eqNullSafe(F.col("_file")), "left").select(
+        *files.columns, F.coalesce("_repeats", F.lit(0)).alias("filas_repetidas")
     )
 
 
@@ -284,9 +285,16 @@ GROUP BY ticket_id HAVING count(*) >= 2
 
 
 def repeated_line_groups(sales: DataFrame) -> DataFrame:
-    """Groups of identical lines (all eight columns, file included) stored more than once."""
-    groups = sales.groupBy(*SALES_WITH_FILE_COLUMNS).agg(F.count(F.lit(1)).alias("veces"))
-    return groups.where(F.col("veces") >= 2)
+    """Groups of identical lines (all eight columns, file included) stored more than once.
+
+    Only a hash of each line is shuffled at first. The few lines whose hash
+    occurs again are then grouped by their columns, so the result is exact.
+    """
+    hashed = sales.withColumn("_line", F.xxhash64(*_null_safe_row(SALES_WITH_FILE_COLUMNS)))
+    again = hashed.groupBy("_line").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_line")
+    again = broadcast_if_small(checkpointed(again), MAX_BROADCAST_HASHES)
+    groups = hashed.join(again, "_line", "left_semi").groupBy(*SALES_WITH_FILE_COLUMNS)
+    return groups.agg(F.count(F.lit(1)).alias("veces")).where(F.col("veces") >= 2)
 
 
 REPEATED_LINE_GROUPS_SQL = """
