@@ -45,3 +45,15 @@ def test_quality_agrees_with_unseen_labels(spark, data_dir, table):
     odd = spark.createDataFrame([(None,), ("",), ("  ",)], "text string")
     assert {r["quality"] for r in quality.classify(odd, model).collect()} == {0.0}
     assert quality.classify(odd.limit(0), quality.learn(odd.limit(0))).count() == 0
+
+
+def test_null_blank_and_copied_texts_do_not_crowd_the_training_sample(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text")
+    some = docs.where("trim(text) <> ''").distinct().limit(60)
+    copies = some.union(some).union(some)
+    assert quality.training_sample(copies, 20).distinct().count() == quality.training_sample(copies, 20).count() == 20
+    assert quality.training_sample(copies, 100).count() == 60
+    blank = spark.range(3000).selectExpr("if(id % 2 = 0, null, ' \\n') text")
+    plain, mixed = quality.learn(docs), quality.learn(docs.union(blank))
+    assert abs(plain.bias - mixed.bias) < 1e-6
+    assert plain.posterior == pytest.approx(mixed.posterior)

@@ -82,11 +82,6 @@ def tables(s: Shape) -> int:
     return BAD if s.words >= 8 and s.counts[7] > 0.12 * s.words else NONE
 
 
-def emptiness(s: Shape) -> int:
-    """Texts without any words are of no use."""
-    return BAD if not s.words else NONE
-
-
 def sentences(s: Shape) -> int:
     """Running text ends a sentence every few words."""
     return (GOOD if 0.03 * s.words <= s.counts[5] <= 0.4 * s.words else NONE) if s.words >= 5 else NONE
@@ -98,7 +93,7 @@ def prose(s: Shape) -> int:
     return (GOOD if plain >= 0.9 * len(s.classes) else BAD if plain < 0.6 * len(s.classes) else NONE) if s.words >= 5 else NONE
 
 
-LABELLERS = (capitals, signs, repeats, variety, tables, emptiness, sentences, prose)
+LABELLERS = (capitals, signs, repeats, variety, tables, sentences, prose)
 
 
 def votes(text: str | None) -> int:
@@ -162,8 +157,8 @@ def estimate(patterns: Counter, rounds: int = 50) -> tuple[dict[str, float], dic
     return accuracy, dict(zip(keys.tolist(), good.tolist(), strict=True))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels; classes weigh the same while fitting, their real shares set the bias."""
+def _fit(x: np.ndarray, y: np.ndarray, good: float, rounds: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels; classes weigh the same while fitting, the table's share of good texts sets the bias."""
     weights, bias, speed = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1] + 1)
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     importance = y / share + (1 - y) / (1 - share)
@@ -172,30 +167,40 @@ def _fit(x: np.ndarray, y: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, f
         error = importance * (1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - y)
         speed = 0.9 * speed + np.append(error @ x + 1e-5 * weights, error.sum())
         weights, bias = weights - 4 * speed[:-1], bias - 4 * speed[-1]
-    return weights, float(bias + np.log(share / (1 - share)))
+    good = np.clip(good, 1e-3, 1 - 1e-3)
+    return weights, float(bias + np.log(good / (1 - good)))
+
+
+def training_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct texts with the smallest hashes; only hashes are compared, so texts that aren't chosen don't move."""
+    hashed = rows.select(F.xxhash64("text").alias("hash"), "text")
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(size)
+    return hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("text").alias("text")).select("text")
 
 
 def learn(docs: DataFrame, text: str = "text", training_texts: int = TRAINING_TEXTS) -> QualityModel:
     """Fit the model to a table of texts; no labels are needed.
 
-    The votes of all texts are counted. The scorer is trained on about
-    ``training_texts`` of them, chosen by a hash of the text.
+    Null and blank texts teach nothing and are left out. The votes of all other
+    rows are counted, copies included, and give the share of good texts. The
+    scorer is trained on the ``training_texts`` distinct texts with the smallest
+    hashes, or on all if there are fewer; each is taken once, so that a text
+    with many copies can't crowd out the others.
     """
-    rows = docs.select(F.col(f"`{text}`").alias("text"))
+    rows = docs.select(F.col(f"`{text}`").alias("text")).where(F.col("text").rlike(r"\S"))
     counts = map_slices(rows, "text", "votes int", lambda: lambda texts: [[votes(t) for t in texts]]).groupBy("votes").count()
     patterns = Counter({r["votes"]: r["count"] for r in counts.collect()})
     if not patterns:
         return QualityModel({}, {}, np.zeros(FEATURES), 0.0)
     accuracy, posterior = estimate(patterns)
-    share = training_texts / patterns.total()
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share) + 1)
+    good = sum(n * posterior[k] for k, n in patterns.items()) / patterns.total()
     made = map_slices(
-        chosen, "text", "votes int, features binary",
+        training_sample(rows, training_texts), "text", "votes int, features binary",
         lambda: lambda texts: [[votes(t) for t in texts], [features(t).tobytes() for t in texts]],
     ).select("votes", "features").collect()
-    x = np.stack([np.frombuffer(r["features"], np.float32) for r in made]) if made else np.zeros((1, FEATURES))
-    y = np.array([posterior[r["votes"]] for r in made]) if made else np.array([0.5])
-    return QualityModel(accuracy, posterior, *_fit(x, y))
+    x = np.stack([np.frombuffer(r["features"], np.float32) for r in made])
+    y = np.array([posterior[r["votes"]] for r in made])
+    return QualityModel(accuracy, posterior, *_fit(x, y, good))
 
 
 def classify(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
