@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tillpoint.llm import suffix_dedup, word_dedup
+from tillpoint.llm import passages, suffix_dedup, word_dedup
 
 
 def corpus(seed, size=60):
@@ -98,3 +101,17 @@ def test_merge_keeps_order_and_common_prefixes(runs):
     strings = [runs[run][at] for run, at, _ in merged]
     assert strings == sorted(s for r in runs for s in r)
     assert [c for _, _, c in merged[1:]] == [common(a, b) for a, b in zip(strings, strings[1:])]
+
+
+def test_pieces_that_differ_in_the_lower_half_of_their_hash_are_not_repeats():
+    def entries(*contents):
+        n = len(contents)
+        pieces = SimpleNamespace(anchor=np.full(n, 99, np.uint64), content=np.array(contents, np.uint64), sides=np.zeros((n, 2), np.uint8))
+        return passages.piece_entries(SimpleNamespace(pieces=pieces), np.arange(n) + contents[0] % 10, 1)[0]
+
+    a, b = 7 << 32 | 1, 7 << 32 | 2
+    assert entries(a, b, a).answers(None)[1].tolist() == [True, False, True]
+    blocks = {1: entries(a), 2: entries(b), 3: entries(a, b + 1)}
+    replies = passages._answer(pa.Table.from_batches([passages.sent(k, e) for k, e in blocks.items()])).to_pylist()
+    several = {k: e.answers([r for r in replies if r["block"] == k])[1].tolist() for k, e in blocks.items()}
+    assert several == {1: [True], 2: [False], 3: [True, False]}

@@ -218,17 +218,38 @@ class Text:
         return np.cumsum(steps[:-1]) > 0
 
 
+def _grouped(rest: np.ndarray, keys: tuple[np.ndarray, ...], within: tuple[np.ndarray, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal rows together, and where in it new ones open.
+
+    Rows are equal if all of ``keys`` and ``rest`` are. Keys that differ in
+    ``rest`` alone are rare, so it is sorted by only where there are any.
+    """
+    for columns in ((*within, *keys), (*within, rest, *keys)):
+        order = np.lexsort(columns)
+        same = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
+        apart = rest[order][1:] != rest[order][:-1]
+        if not (same & apart).any():
+            break
+    return order, np.flatnonzero(np.concatenate([np.ones(min(len(order), 1), bool), ~same | apart]))
+
+
 class Entries:
-    """A block's distinct keys in buckets, and the way from each occurrence to its key."""
+    """A block's distinct keys in buckets, and the way from each occurrence to its key.
 
-    def __init__(self, spread: np.ndarray, key: np.ndarray, owner: np.ndarray, weight: np.ndarray, buckets: int, sides: np.ndarray | None = None):
+    ``rest`` holds what of a key doesn't fit its 64 bits.
+    """
+
+    def __init__(
+        self, spread: np.ndarray, key: np.ndarray, owner: np.ndarray, weight: np.ndarray, buckets: int,
+        sides: np.ndarray | None = None, rest: np.ndarray | None = None,
+    ):
         bucket = (spread % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((owner, key, bucket))
-        same = (bucket[order][1:] == bucket[order][:-1]) & (key[order][1:] == key[order][:-1])
-        opening = np.flatnonzero(np.concatenate([np.ones(min(len(order), 1), bool), ~same]))
+        rest = np.zeros(len(key), np.uint32) if rest is None else rest
+        order, opening = _grouped(rest, (key, bucket), (owner,))
         self.of = np.empty(len(order), np.int64)
         self.of[order] = np.repeat(np.arange(len(opening)), np.diff(np.append(opening, len(order))))
         self.bucket, self.key, self.owner = bucket[order][opening], key[order][opening], owner[order][opening]
+        self.rest = rest[order][opening]
         total = np.add.reduceat(weight[order], opening) if len(order) else weight
         self.weight = np.minimum(total, 2).astype(np.uint8)
         self.sides = np.zeros((len(opening), 2), np.uint8) if sides is None else sides[order][opening]
@@ -249,36 +270,41 @@ class Entries:
 
 
 def piece_entries(text: Text, owner: np.ndarray, buckets: int, most: int = MANY) -> tuple[Entries, np.ndarray]:
-    """Keys of all pieces (anchor in the high half, content in the low one), and which pieces go without content."""
-    pieces, low = text.pieces, np.uint64(0xFFFFFFFF)
+    """Keys of all pieces, and which pieces go without content.
+
+    A key is 32 bits of the anchor and the content's whole 64-bit hash, whose
+    lower half is the key's rest. Without content that hash is 0.
+    """
+    pieces = text.pieces
     high = (pieces.anchor // np.uint64(buckets)) << np.uint64(32)
-    content = (pieces.content >> np.uint64(32)) | np.uint64(1)
-    keys, at = np.unique(high | content, return_inverse=True)
+    content = np.maximum(pieces.content, np.uint64(1))
+    full = high | (content >> np.uint64(32))
+    keys, at = np.unique(full, return_inverse=True)
     _, anchor, count = np.unique(keys >> np.uint64(32), return_inverse=True, return_counts=True)
     many = (count > most)[anchor][at] if len(at) else np.zeros(0, bool)
-    key = np.where(many, high, high | (content & low))
-    return Entries(pieces.anchor, key, owner, np.ones(len(key), np.int64), buckets, pieces.sides), many
+    key, rest = np.where(many, high, full), np.where(many, 0, content.astype(np.uint32)).astype(np.uint32)
+    return Entries(pieces.anchor, key, owner, np.ones(len(key), np.int64), buckets, pieces.sides, rest), many
 
 
-SENT = "bucket int, block long, keys binary, owners binary, weights binary, sides binary"
+SENT = "bucket int, block long, keys binary, rests binary, owners binary, weights binary, sides binary"
 REPLIES = "block long, bucket int, found binary"
 
 
 def sent(block: int, entries: Entries) -> pa.RecordBatch:
     rows = [
-        (bucket, block, planes(entries.key[part]), planes(entries.owner[part]), entries.weight[part].tobytes(), planes(entries.sides[part].view(np.uint16).ravel()))
+        (bucket, block, planes(entries.key[part]), planes(entries.rest[part]), planes(entries.owner[part]), entries.weight[part].tobytes(), planes(entries.sides[part].view(np.uint16).ravel()))
         for bucket, part in entries.parts()
     ]
-    kinds = (pa.int32(), pa.int64(), *(pa.binary(),) * 4)
-    names = ["bucket", "block", "keys", "owners", "weights", "sides"]
+    kinds = (pa.int32(), pa.int64(), *(pa.binary(),) * 5)
+    names = ["bucket", "block", "keys", "rests", "owners", "weights", "sides"]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
 
 
-def _alike(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
+def _alike(keys: np.ndarray, rest: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """On which sides of its anchor (1 before, 2 after) each distinct key goes on like another key of that anchor."""
     anchors, out = keys >> np.uint64(32), np.zeros(len(keys), np.uint8)
     _, group, count = np.unique(anchors, return_inverse=True, return_counts=True)
-    open_ = (keys & np.uint64(0xFFFFFFFF)) == 0  # stands for many keys
+    open_ = ((keys & np.uint64(0xFFFFFFFF)) == 0) & (rest == 0)  # stands for many keys
     out[np.bincount(group, open_)[group] > 0] = 3
     shared = np.flatnonzero(count[group] > 1)
     for flag, side in ((1, sides[shared] & 255), (2, sides[shared] >> 8)):
@@ -294,14 +320,13 @@ def _answer(table: pa.Table) -> pa.Table:
     size = np.array([len(k) for k in keys])
     key, owner = np.concatenate(keys), np.concatenate([unplaned(r["owners"], np.int64) for r in rows])
     weight = np.concatenate([np.frombuffer(r["weights"], np.uint8) for r in rows]).astype(np.int64)
-    order = np.argsort(key, kind="stable")
-    ordered = key[order]
-    opening = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    rest = np.concatenate([unplaned(r["rests"], np.uint32) for r in rows])
+    order, opening = _grouped(rest, (key,))
     spread = np.repeat(np.arange(len(opening)), np.diff(np.append(opening, len(order))))
     first = np.minimum.reduceat(owner[order], opening)[spread]
     several = (np.add.reduceat(weight[order], opening) >= 2)[spread]
     sides = np.concatenate([unplaned(r["sides"], np.uint16) for r in rows])[order][opening]
-    other = _alike(ordered[opening], sides)[spread]
+    other = _alike(key[order][opening], rest[order][opening], sides)[spread]
     source = np.repeat(np.arange(len(rows)), size)[order]
     at = order - (np.cumsum(size) - size)[source]
     told = np.flatnonzero(several | (other > 0))
