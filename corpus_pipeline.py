@@ -23,10 +23,16 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    found = simhash.near_duplicates(docs)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Rows are numbered first, as ids may be missing or repeated; the numbers are
+    written, so that they stay the same whenever the rows are read.
+    """
+    rows = written(docs.withColumn("__row__", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows, "__row__").select("__row__", "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row__")
+    first = rows.select("__row__", "doc_id").join(groups, "__row__").groupBy("component_id").agg(F.min(place).alias("first"))
+    return rows.join(first.select("first.__row__"), "__row__", "left_semi").select(*docs.columns)
 
 
 def new_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from tillpoint.llm.queries import table
 
@@ -25,3 +27,12 @@ def test_empty_and_odd_documents(spark, data_dir):
         for name, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.written(stage(spark, docs, folder), name)
         assert docs.count() <= len(rows)
+
+
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    # Made-up texts: copies under one id, under none, and under an id that another text has too.
+    a, b, c, d = (" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=200)) for i in range(4))
+    rows = [(5, a), (5, a), (None, b), (None, b), (1, c), (9, c), (9, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, a), (None, b), (1, c), (9, d)], key=str)
