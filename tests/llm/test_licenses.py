@@ -1,4 +1,5 @@
 import re
+from re import _parser
 
 from tillpoint.llm import licenses
 
@@ -38,3 +39,37 @@ def test_a_rule_is_reached_through_its_gate():
     for label, _, keyword, _ in licenses.rules():
         assert keyword == keyword.lower(), label
     assert len(licenses.rules()) > 200
+
+
+def examples(parsed):
+    """Texts that a regular expression matches; each of its alternatives is in one of them."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "IN":
+                parts.append([chr(v) if str(k) == "LITERAL" else chr(v[0]) if str(k) == "RANGE" else "1" for k, v in value])
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                parts.append([""] * (value[0] == 0) + examples(value[2]))
+            case "SUBPATTERN":
+                parts.append(examples(value[-1]))
+            case "BRANCH":
+                parts.append([e for branch in value[1] for e in examples(branch)])
+    plain = [p[0] for p in parts]
+    return list(dict.fromkeys("".join([*plain[:i], e, *plain[i + 1 :]]) for i, p in enumerate(parts) for e in p)) or [""]
+
+
+def test_keywords_and_gates_let_every_alternative_of_a_rule_through():
+    for label, _, keyword, pattern in licenses.rules():
+        for text in examples(_parser.parse(pattern)):
+            assert re.fullmatch(pattern, text), (label, text)
+            assert keyword in f" {text} ", (label, text)
+            assert any(gate in text for gate in licenses.GATES), (label, text)
+
+
+def test_short_names(spark):
+    want = {f"SPDX-License-Identifier: {i}": i.lower() for i in ("MIT", "MPL-2.0", "LGPL-2.1", "AGPL-3.0", "ISC", "EPL-2.0", "Apache-2.0", "MIT-0")}
+    want |= {"SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "released under the GNU GPL": "gpl", "under the GNU GPL v3": "gpl-3.0"}
+    got = licenses.scan(spark.createDataFrame([(t,) for t in want], "text string")).collect()
+    assert {r["text"]: [p["label"] for p in r["notices"]] for r in got} == {t: [label] for t, label in want.items()}

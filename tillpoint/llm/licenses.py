@@ -50,11 +50,12 @@ NAMES = (
     ("epl-2.0", "eclipse", r"eclipse public licen[sc]e (?:version |v)?2 0"),
     ("eupl", "european union public", r"european union public licen[sc]e(?: (?:version |v)?1 [012])?"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:version |v)?1 [123])?"),
-    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e|gnu gpl"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
+    ("gpl", "gpl", r"gnu gpl"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?2(?: 0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?3(?: 0)?"),
-    ("gpl-2.0", "gpl", r"gpl ?(?:version |v)?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"gpl ?(?:version |v)?3(?: 0)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[sc]e"),
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[sc]e (?:version |v)?2 1"),
@@ -80,6 +81,16 @@ NAMES = (
     ("zpl-2.1", "zope", r"zope public licen[sc]e(?: (?:version |v)?2 1)?"),
 )
 
+#: SPDX short identifiers that don't read like a name above: label, and the identifier in plain words.
+IDENTIFIERS = (
+    ("afl-3.0", "afl 3 0"), ("agpl-3.0", "agpl 3 0"), ("apache-1.1", "apache 1 1"), ("artistic", "artistic 1 0"), ("artistic-2.0", "artistic 2 0"),
+    ("bsl-1.0", "bsl 1 0"), ("busl-1.1", "busl 1 1"), ("cc-by", "cc by [1-4] [05]"), ("cddl", "cddl 1 [01]"), ("cpl-1.0", "cpl 1 0"), ("ecl-2.0", "ecl 2 0"),
+    ("epl-1.0", "epl 1 0"), ("epl-2.0", "epl 2 0"), ("eupl", "eupl 1 [012]"), ("gfdl", "gfdl 1 [123]"), ("isc", "isc"), ("lgpl-2.0", "lgpl 2 0"),
+    ("lgpl-2.1", "lgpl 2 1"), ("lgpl-3.0", "lgpl 3 0"), ("lppl", "lppl 1 (?:[012]|3a|3c)"), ("mit", "mit"), ("mit-0", "mit 0"), ("mpl-1.1", "mpl 1 1"),
+    ("mpl-2.0", "mpl 2 0"), ("ms-pl", "ms pl"), ("ms-rl", "ms rl"), ("odbl", "odbl 1 0"), ("ofl-1.1", "ofl 1 1"), ("openssl", "openssl"),
+    ("osl-3.0", "osl 3 0"), ("php-3.01", "php 3 01"), ("postgresql", "postgresql"), ("psf-2.0", "psf 2 0|python 2 0"), ("zlib", "zlib"), ("zpl-2.1", "zpl 2 1"),
+)
+
 #: How a name is used, the more telling the higher: priority, words before the name, words after it.
 USES = (
     (1, "", ""),
@@ -117,7 +128,8 @@ def rules() -> list[tuple[str, int, str, str]]:
         for priority, before, after in USES
         for label, keyword, name in NAMES
     ]
-    return named + list(NOTICES)
+    priority, before, after = USES[-1]
+    return named + [(label, priority, "spdx", f"{before}(?:{name}){after}") for label, name in IDENTIFIERS] + list(NOTICES)
 
 
 def _whole(pattern: str) -> str:
