@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import bpe, chat, decontaminate, language, licenses, quality, simhash, suffix_dedup, topk, word_dedup
+from tillpoint.llm import (
+    bpe,
+    chat,
+    conversation_trie,
+    decontaminate,
+    divergence,
+    language,
+    language_model,
+    licenses,
+    quality,
+    simhash,
+    suffix_dedup,
+    topk,
+    word_dedup,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +142,56 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document before and after strings of earlier documents are taken out, with a digest of the rest."""
     found = suffix_dedup.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Conversation ids that are joined to one string at a time.
+IDS_PER_PIECE_BITS = 12
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest per node over its pieces, which come one after the other; only its state is held."""
+    node, state = None, None
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v]) for v in (*node, state.hexdigest())], names=["a", "b", "ends_sha256"])
+
+    for batch in batches:
+        for a, b, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (a, b) == node:
+                state.update(b",")
+            else:
+                if node:
+                    yield row()
+                node, state = (a, b), hashlib.sha256()
+            state.update(ids.encode())
+    if node:
+        yield row()
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the prefix tree of all conversations, with a digest of the ids that end at each."""
+    trie = conversation_trie.build(turns, conversations)
+    piece = F.shiftright("conv_id", IDS_PER_PIECE_BITS).alias("piece")
+    ids = F.array_join(F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string")), ",")
+    pieces = trie.ends.groupBy("node", piece).agg(ids.alias("ids")).select("node.a", "node.b", "piece", "ids")
+    in_order = pieces.repartition("a", "b").sortWithinPartitions("a", "b", "piece").select("a", "b", "ids")
+    digests = in_order.mapInArrow(_digest, "a long, b long, ends_sha256 string").select(F.struct("a", "b").alias("node"), "ends_sha256")
+    found = trie.nodes.join(digests, "node", "left")
+    return found.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that stand out in each source."""
+    return divergence.audit(table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fixed tenth of the documents is held out of the learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+    found = language_model.score(docs, ~F.col("held_out"))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
