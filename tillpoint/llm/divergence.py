@@ -105,11 +105,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Counts per ``lang``, ``source`` and ``term`` of terms in at least ``min_docs`` documents of the language."""
     found = docs.mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
-    # dealt by term once: both the sums and the document frequency of the language need no other shuffle
-    found = found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # dealt by term once: the document frequency and the sums need no other shuffle, and rare terms go before the sums
     everywhere = Window.partitionBy("lang", "term")
-    found = found.select("lang", "source", "term", "n", F.sum("docs").over(everywhere).alias("docs"), F.sum("n").over(everywhere).alias("lang_n"))
-    return found.where(F.col("docs") >= min_docs).drop("docs")
+    found = found.repartition("lang", "term").withColumns({"docs": F.sum("docs").over(everywhere), "lang_n": F.sum("n").over(everywhere)})
+    return found.where(F.col("docs") >= min_docs).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.any_value("lang_n").alias("lang_n"))
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -127,22 +126,23 @@ def _distances(table: pa.Table) -> pa.Table:
 
     Rows without a term name the sources, with the share of a term they never use.
     """
-    source, share, tile = (np.asarray(table[c]) for c in ("source", "share", "tile"))
-    of, terms = np.unique(np.asarray(table["term"].fill_null("")), return_inverse=True)
-    names, column = np.unique(source, return_inverse=True)
-    usual, tiles = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
-    rest = terms == 0
-    usual[column[rest]], tiles[column[rest]] = share[rest], tile[rest]
-    shares = np.tile(usual, (len(of), 1))
-    shares[terms, column] = share
+    number, share, tile, term = (table[c].to_numpy() for c in ("number", "share", "tile", "term"))
+    unused = term == 0
+    names = table["source"].filter(pa.array(unused)).take(pa.array(np.argsort(number[unused])))
+    numbers, first, column = np.unique(number, return_index=True, return_inverse=True)
+    of, row = np.unique(term[~unused], return_inverse=True)
+    shares = np.empty((1 + len(of), len(numbers)), np.int64)
+    shares[:, column[unused]] = share[unused]
+    shares[1 + row, column[~unused]] = share[~unused]
+    tiles = tile[first]
     # row 0 has the usual shares: it stands for the terms that none of these sources uses
-    weight = np.ones(len(of), np.int64)
-    weight[0] = table["terms"][0].as_py() * (table["part"][0].as_py() == 0) - (len(of) - 1)
-    apart = tiles[:, None] != tiles if table["one"][0] != table["two"][0] else ~np.eye(len(names), dtype=bool)
-    value = np.stack([weight @ np.abs(shares - shares[:, [i]]) for i in range(len(names))])
+    weight = np.ones(1 + len(of), np.int64)
+    weight[0] = table["terms"][0].as_py() * (table["part"][0].as_py() == 0) - len(of)
+    apart = tiles[:, None] != tiles if table["one"][0] != table["two"][0] else ~np.eye(len(tiles), dtype=bool)
+    value = np.stack([weight @ np.abs(shares - shares[:, [i]]) for i in range(len(tiles))])
     a, b = np.nonzero(apart)
     lang = pa.array([table["lang"][0].as_py()] * len(a), pa.string())
-    return pa.table({"lang": lang, "source": pa.array(names[a], pa.string()), "item": pa.array(names[b], pa.string()), "value": value[a, b]})
+    return pa.table({"lang": lang, "source": names.take(pa.array(a)), "item": names.take(pa.array(b)), "value": value[a, b]})
 
 
 def audit(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -170,9 +170,9 @@ def audit(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS)
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.fillna(0, ["total", "terms", "lang_total"])
     of_lang = Window.partitionBy("lang")
-    tile = F.floor((F.row_number().over(of_lang.orderBy("source")) - 1) / F.lit(TILE)).cast("int")
+    groups = groups.withColumn("number", F.row_number().over(of_lang.orderBy("source")) - 1)
     last = F.floor((F.count(F.lit(1)).over(of_lang) - 1) / F.lit(TILE)).cast("int")
-    groups = written(groups.select("*", tile.alias("tile"), last.alias("last_tile")), "sources")
+    groups = written(groups.withColumn("tile", F.floor(F.col("number") / F.lit(TILE)).cast("int")).withColumn("last_tile", last), "sources")
     parts = 1 + (groups.agg(F.max("terms")).first()[0] or 0) // TERMS
 
     def smoothed(n: Column | int, total: str) -> Column:
@@ -182,9 +182,10 @@ def audit(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS)
     excess = shares.select("lang", "source", F.col("term").alias("item"), (F.col("share") - smoothed(F.col("lang_n"), "lang_total")).alias("value"))
 
     base = F.when(F.col("terms") > 0, smoothed(0, "total")).otherwise(0).alias("share")
-    columns = ["lang", "source", "tile", "last_tile", "terms"]
-    unused = groups.select(*columns, base, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(None).cast("string").alias("term"))
-    used = shares.select(*columns, "share", F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int").alias("part"), "term")
+    columns = ["lang", "source", "number", "tile", "last_tile", "terms"]
+    unused = groups.select(*columns, base, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(0).cast("long").alias("term"))
+    term = F.xxhash64("term")
+    used = shares.select(*columns, "share", F.pmod(term, F.lit(parts)).cast("int").alias("part"), term.alias("term"))
     rows = unused.union(used).withColumn("other", F.explode(F.sequence(F.lit(0), "last_tile")))
     rows = rows.withColumn("one", F.least("tile", "other")).withColumn("two", F.greatest("tile", "other"))
     pairs = rows.groupBy("lang", "one", "two", "part").applyInArrow(_distances, "lang string, source string, item string, value long")
