@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillpoint.llm.batches import slices, written
 
 #: Bytes of text whose words are sorted at a time.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 #: Documents of a language that must hold a term.
 MIN_DOCS = 30
 #: Terms reported for each source.

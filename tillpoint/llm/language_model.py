@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from tillpoint.llm import passages
 from tillpoint.llm.batches import written
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Closes every text and precedes its first word; no word holds a space.
 END = xxhash.xxh3_64_intdigest(b" ")
 #: Context frequencies are grouped by their number of binary digits.
@@ -36,75 +36,72 @@ CONTEXTS = 64
 STEPS = 8
 NEVER = -(1 << 20)
 _PART = "__part__"
-_WORDS = np.uint64(0xFFFFFFFFFFFFFFFE)
+#: Bits that tell a pair from the others in its bucket. Buckets hold the pairs of a fixed amount of text, so
+#: at any size one pair in a million or fewer shares its counts with another. Words have 64 bits.
+_PAIR_BITS = np.uint64(40)
 
 
 class Block:
-    """The words of a block's texts and the distinct keys of its words and pairs.
+    """The words of a block's texts, and the distinct keys of its words and pairs.
 
-    Keys of pairs are odd, those of words even. ``part`` is 0 for texts that
-    nothing is learned from, 2 for those that the weights are learned from.
+    ``words`` and ``pairs`` hold the keys, ascending by bucket, and the place of
+    each word's or pair's key among them. ``part`` is 0 for texts that nothing
+    is learned from, 2 for those that the weights are learned from.
     """
 
-    def __init__(self, data: bytes, text: str):
+    def __init__(self, data: bytes, text: str, buckets: int):
         self.rows = passages.block_rows(data)
         words = [(t or "").encode().lower().split() for t in self.rows.column(text).to_pylist()]
         self.lengths = np.array([len(w) + 1 for w in words], np.int64)
         self.ends = np.cumsum(self.lengths)
-        size = int(self.ends[-1]) if len(words) else 0
-        symbols = np.full(size, END, np.uint64)
-        is_word = np.ones(size, bool)
+        symbols = np.full(self.lengths.sum(), END, np.uint64)
+        is_word = np.ones(len(symbols), bool)
         is_word[self.ends - 1] = False
-        symbols[is_word] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, size - len(words))
+        symbols[is_word] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, is_word.sum())
         del words
         before = np.roll(symbols, 1)  # what precedes a text's first word is the end of another
         pairs = passages.mixed(passages.mixed(before) + symbols)
-        self.keys, self.of = np.unique(np.concatenate([symbols & _WORDS, pairs | ~_WORDS]), return_inverse=True)
+        pairs = (pairs >> _PAIR_BITS) % np.uint64(buckets) << _PAIR_BITS | pairs & ((np.uint64(1) << _PAIR_BITS) - np.uint64(1))
+        self.words = np.unique(symbols, return_inverse=True)
+        self.pairs = np.unique(pairs, return_inverse=True)
         self.part = np.repeat(np.asarray(self.rows.column(_PART)), self.lengths)
-        self.end = int(np.searchsorted(self.keys, np.uint64(END) & _WORDS))
-
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each key occurs in texts to learn from, and in those for the weights."""
-        part = np.tile(self.part, 2)
-        return tuple(np.bincount(self.of[part >= least], minlength=len(self.keys)) for least in (1, 2))
+        self.buckets = buckets
+
+    def sent(self, number: int) -> pa.RecordBatch:
+        """A row per bucket: its keys, how often each occurs in texts to learn from, and in those for the weights."""
+        out = []
+        for kind, (keys, of) in enumerate((self.words, self.pairs)):
+            counts = np.stack([np.bincount(of[self.part >= least], minlength=len(keys)) for least in (1, 2)])
+            high = np.uint64(32)
+            bucket = (keys >> _PAIR_BITS if kind else (keys >> high) * np.uint64(self.buckets) >> high).astype(np.int64)
+            opening = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
+            for a, b in zip(opening, [*opening[1:], len(keys)], strict=True):
+                out.append((2 * int(bucket[a]) + kind, number, passages.planes(keys[a:b]), passages.planes(counts[:, a:b].ravel())))
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names=["bucket", "block", "keys", "counts"])
 
     def totals(self, replies: list[dict]) -> np.ndarray:
         """Both counts over all blocks, of every word (row 0), the word before it (1) and their pair (2)."""
-        parts = [r["counts"] for r in sorted(replies, key=lambda r: r["bucket"])]
-        known = np.concatenate([passages.unplaned(p, np.int64).reshape(2, -1) for p in parts], axis=1)
-        word, pair = np.split(known[:, self.of], 2, axis=1)
+        replies = sorted(replies, key=lambda r: r["bucket"])
+        known = [np.concatenate([passages.unplaned(r["counts"], np.int64).reshape(2, -1) for r in replies if r["bucket"] % 2 == kind], axis=1) for kind in (0, 1)]
+        word, pair = known[0][:, self.words[1]], known[1][:, self.pairs[1]]
         before = np.roll(word, 1, axis=1)
-        before[:, self.ends - self.lengths] = known[:, [self.end]]
+        before[:, 0] = word[:, -1]
         return np.stack([word, before, pair])
 
 
+#: Buckets of words have even numbers, those of pairs odd ones.
 SENT = "bucket long, block long, keys binary, counts binary"
 REPLIES = "block long, bucket long, counts binary, n_words long, n_tokens long, n_held long"
 
 
-def _sent(number: int, block: Block, buckets: int) -> pa.RecordBatch:
-    learnt = np.stack(block.counts())
-    bucket = ((block.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)  # ascends with the keys
-    opening = np.flatnonzero(np.diff(bucket, prepend=-1))
-    cuts = list(zip(opening.tolist(), [*opening[1:].tolist(), len(bucket)], strict=True))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(bucket[opening]),
-            pa.array([number] * len(cuts), pa.int64()),
-            pa.array([passages.planes(block.keys[a:b]) for a, b in cuts], pa.binary()),
-            pa.array([passages.planes(learnt[:, a:b].ravel()) for a, b in cuts], pa.binary()),
-        ],
-        names=["bucket", "block", "keys", "counts"],
-    )
-
-
 def _answer(table: pa.Table) -> pa.Table:
     """Add up one bucket's counts over all blocks. The first reply also carries the bucket's totals over words."""
     keys = [passages.unplaned(k, np.uint64) for k in table["keys"].to_pylist()]
     counts = np.concatenate([passages.unplaned(c, np.int64).reshape(2, -1) for c in table["counts"].to_pylist()], axis=1)
     distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.stack([np.bincount(of, c, len(distinct)).astype(np.int64) for c in counts])
-    words = total[:, (distinct & ~_WORDS) == 0]
+    words = total * (table["bucket"][0].as_py() % 2 == 0)
     edges = np.cumsum([0, *map(len, keys)]).tolist()
     rest = [0] * (len(keys) - 1)
     return pa.table({
@@ -176,7 +173,7 @@ def score(docs: DataFrame, learns: Column, text: str = "text", block_bytes: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in passages.each(batches):
-            yield _sent(row["block"], Block(row["rows"], text), buckets)
+            yield Block(row["rows"], text, buckets).sent(row["block"])
 
     replies = written(blocks.mapInArrow(count, SENT).groupBy("bucket").applyInArrow(_answer, REPLIES), "counts")
     words, tokens, held_tokens = (n or 0 for n in replies.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_held")).first())
@@ -184,7 +181,7 @@ def score(docs: DataFrame, learns: Column, text: str = "text", block_bytes: int
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in passages.each(batches):
-            block = Block(row["rows"], text)
+            block = Block(row["rows"], text, buckets)
             totals = block.totals(row["replies"])[:, :, block.part == 2]
             context, pair, word = _estimates(totals[:, 0] - totals[:, 1], tokens - held_tokens)
             cells, n = np.unique(np.stack([context, _ratio(pair, words), _ratio(word, words)]), axis=1, return_counts=True)
@@ -195,7 +192,7 @@ def score(docs: DataFrame, learns: Column, text: str = "text", block_bytes: int
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in passages.each(batches):
-            block = Block(row["rows"], text)
+            block = Block(row["rows"], text, buckets)
             totals = block.totals(row["replies"])[:, 0]
             context, pair, word = _estimates(totals, tokens)
             mixed = (weights[context] * np.stack([pair, word, np.full(len(word), 1 / (words + 1))], axis=1)).sum(axis=1)
