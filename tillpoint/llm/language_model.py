@@ -20,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -41,6 +42,15 @@ _PART = "__part__"
 _PAIR_BITS = np.uint64(40)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: most counts are small, and the keys of a bucket begin alike."""
+    return zstandard.compress(passages.planes(values.ravel()), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return passages.unplaned(zstandard.decompress(data), kind)
+
+
 class Block:
     """The words of a block's texts, and the distinct keys of its words and pairs.
 
@@ -76,14 +86,14 @@ class Block:
             bucket = (keys >> _PAIR_BITS if kind else (keys >> high) * np.uint64(self.buckets) >> high).astype(np.int64)
             opening = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
             for a, b in zip(opening, [*opening[1:], len(keys)], strict=True):
-                out.append((2 * int(bucket[a]) + kind, number, passages.planes(keys[a:b]), passages.planes(counts[:, a:b].ravel())))
+                out.append((2 * int(bucket[a]) + kind, number, packed(keys[a:b]), packed(counts[:, a:b])))
         kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names=["bucket", "block", "keys", "counts"])
 
     def totals(self, replies: list[dict]) -> np.ndarray:
         """Both counts over all blocks, of every word (row 0), the word before it (1) and their pair (2)."""
         replies = sorted(replies, key=lambda r: r["bucket"])
-        known = [np.concatenate([passages.unplaned(r["counts"], np.int64).reshape(2, -1) for r in replies if r["bucket"] % 2 == kind], axis=1) for kind in (0, 1)]
+        known = [np.concatenate([unpacked(r["counts"], np.int64).reshape(2, -1) for r in replies if r["bucket"] % 2 == kind], axis=1) for kind in (0, 1)]
         word, pair = known[0][:, self.words[1]], known[1][:, self.pairs[1]]
         before = np.roll(word, 1, axis=1)
         before[:, 0] = word[:, -1]
@@ -97,8 +107,8 @@ REPLIES = "block long, bucket long, counts binary, n_words long, n_tokens long,
 
 def _answer(table: pa.Table) -> pa.Table:
     """Add up one bucket's counts over all blocks. The first reply also carries the bucket's totals over words."""
-    keys = [passages.unplaned(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([passages.unplaned(c, np.int64).reshape(2, -1) for c in table["counts"].to_pylist()], axis=1)
+    keys = [unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(c, np.int64).reshape(2, -1) for c in table["counts"].to_pylist()], axis=1)
     distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.stack([np.bincount(of, c, len(distinct)).astype(np.int64) for c in counts])
     words = total * (table["bucket"][0].as_py() % 2 == 0)
@@ -107,7 +117,7 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({
         "block": table["block"],
         "bucket": table["bucket"],
-        "counts": pa.array([passages.planes(total[:, of[a:b]].ravel()) for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
+        "counts": pa.array([packed(total[:, of[a:b]]) for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
         "n_words": pa.array([int((words[0] > 0).sum()), *rest], pa.int64()),
         "n_tokens": pa.array([int(words[0].sum()), *rest], pa.int64()),
         "n_held": pa.array([int(words[1].sum()), *rest], pa.int64()),
