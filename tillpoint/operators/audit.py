@@ -560,6 +560,24 @@ FROM b FULL OUTER JOIN informe_tiendas g
 """
 
 
+FINGERPRINT = ["filas", "_f0", "_f1", "_f2", "_f3"]
+
+
+def file_fingerprints(sales: DataFrame) -> DataFrame:
+    """A fingerprint of each batch file's multiset of rows: ``archivo`` and the columns of ``FINGERPRINT``."""
+    row_hash_a = F.xxhash64(*_null_safe_row(SALES_COLUMNS))
+    row_hash_b = F.xxhash64(F.lit("b"), *_null_safe_row(SALES_COLUMNS))
+    # Sums of the 32-bit halves are exact in a long (no wrap-around), so the
+    # fingerprint is an order-free multiset hash computed with plain long sums.
+    halves = []
+    for h in (row_hash_a, row_hash_b):
+        halves += [F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))]
+    return sales.groupBy("archivo").agg(
+        F.count(F.lit(1)).alias("filas"),
+        *[c.alias(f"_f{i}") for i, c in enumerate(halves)],
+    )
+
+
 def reuploaded_batches(sales: DataFrame, listing: DataFrame) -> DataFrame:
     """Batch files whose lines duplicate another batch file.
 
@@ -575,21 +593,11 @@ def reuploaded_batches(sales: DataFrame, listing: DataFrame) -> DataFrame:
     exactly against its original only, row group by row group, so the
     result never rests on a hash and no pairs within a set are formed.
     """
-    row_hash_a = F.xxhash64(*_null_safe_row(SALES_COLUMNS))
-    row_hash_b = F.xxhash64(F.lit("b"), *_null_safe_row(SALES_COLUMNS))
-    # Sums of the 32-bit halves are exact in a long (no wrap-around), so the
-    # fingerprint is an order-free multiset hash computed with plain long sums.
-    halves = []
-    for h in (row_hash_a, row_hash_b):
-        halves += [F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))]
-    files = sales.groupBy("archivo").agg(
-        F.count(F.lit(1)).alias("filas"),
-        *[c.alias(f"_f{i}") for i, c in enumerate(halves)],
-    )
+    files = file_fingerprints(sales)
     files = checkpointed(
         files.join(listing.select(F.col("clave").alias("archivo"), "modificado"), "archivo", "left")
     )
-    fp = ["filas", "_f0", "_f1", "_f2", "_f3"]
+    fp = FINGERPRINT
     originals = files.groupBy(*fp).agg(
         F.min(F.struct(F.col("modificado").isNull().alias("_nul"), "modificado", "archivo"))
         .getField("archivo")
@@ -601,7 +609,7 @@ def reuploaded_batches(sales: DataFrame, listing: DataFrame) -> DataFrame:
         .where(F.col("archivo") != F.col("archivo_original"))
         .select(F.col("archivo").alias("archivo_repetido"), "archivo_original", "filas")
     )
-    bad = _verify_copies(sales, candidates)
+    bad = unequal_copies(sales, candidates)
     return checkpointed(candidates.join(bad, "archivo_repetido", "left_anti"))
 
 
@@ -614,7 +622,7 @@ def _null_safe_row(columns: list[str]) -> list[Column]:
     return out
 
 
-def _verify_copies(sales: DataFrame, candidates: DataFrame) -> DataFrame:
+def unequal_copies(sales: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate copies whose rows differ from their original's (mismatches).
 
     The rows of all candidate files and their originals are read in one

@@ -31,17 +31,16 @@ from tillpoint.schemas import (
     CHECKED_LINES_DIR,
     CLEAN_GOLD_DIR,
     GOLD_DIR,
-    SALES,
-    SALES_COLUMNS,
 )
 from tillpoint.sources.fs import LakeFS, escape_glob, join_path
 from tillpoint.sources.lake import (
-    file_key,
     append_bronze,
     check_bronze_schemas,
     register_views,
     scan_bronze,
+    scan_batches,
     scan_gold,
+    withdrawn_batches,
     write_gold,
     views_registered,
     publish_reviews,
@@ -266,30 +265,26 @@ def incremental_gold_merge(
     state.claim("batch-files")
     run = state.last_committed() + 1
     planned = state.planned_files(run)
+    gone = withdrawn_batches(spark, root)
     if planned is None:
         todo = bronze_files_to_read(listing).join(
             listing.select("clave", "modificado"), "clave"
-        ).join(state.processed_files(), "clave", "left_anti")
+        ).join(state.processed_files(), "clave", "left_anti").join(gone, "clave", "left_anti")
         todo = todo.orderBy(F.asc_nulls_last("modificado"), "clave")
         if max_files is not None:
             todo = todo.limit(max_files)
         if todo.isEmpty():
-            if run and not state.is_published(run - 1):
-                return _publish_cells(spark, root, state, run - 1)
-            return scan_gold(spark, root)
+            return scan_gold(spark, root) if state.is_published() else publish_cells(spark, root, state)
         state.plan_files(todo, run)
         planned = state.planned_files(run)
-    keys = [r.clave for r in planned.collect()]
-    lines = spark.read.schema(SALES).parquet(*[escape_glob(join_path(root, k)) for k in keys])
-    lines = lines.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
-    state.fold(lines, run)
-    return _publish_cells(spark, root, state, run)
+    state.fold(scan_batches(spark, root, planned), run)
+    return publish_cells(spark, root, state)
 
 
-def _publish_cells(spark: SparkSession, root: str, state: GoldState, run: int) -> DataFrame:
-    """Publish the report of a committed run and note that it is out."""
-    gold = write_gold(cells_to_gold(state.cells(run)), root, GOLD_DIR)
-    state.mark_published(run)
+def publish_cells(spark: SparkSession, root: str, state: GoldState) -> DataFrame:
+    """Publish the report of the state's last committed step and note that it is out."""
+    gold = write_gold(cells_to_gold(state.cells()), root, GOLD_DIR)
+    state.mark_published()
     if views_registered(spark, root):
         register_views(spark, root)
     return gold

@@ -53,6 +53,15 @@ REVIEWS = StructType(
 )
 REVIEWS_COLUMNS = [f.name for f in REVIEWS.fields]
 
+# Raw batches that are no longer read from their own file: the batch's key and
+# the folder that holds its lines now (null when it was withdrawn).
+SET_ASIDE = StructType(
+    [
+        StructField("clave", StringType()),
+        StructField("paquete", StringType()),
+    ]
+)
+
 # Product catalogue: one category per product.
 CATALOG = StructType(
     [
@@ -63,6 +72,9 @@ CATALOG = StructType(
 
 # Fixed layout of a lake under one root URI.
 BRONZE_DIR = "bronze"
+SET_ASIDE_DIR = "bronze_set_aside"
+PACKED_DIR = "bronze_packed"
+WITHDRAWN_DIR = "bronze_withdrawn"
 GOLD_DIR = "gold/store_report"
 CLEAN_GOLD_DIR = "gold/store_report_clean"
 REVIEWS_DIR = "reviews/product_reviews"

@@ -3,6 +3,9 @@
 Layout under one root URI (any Hadoop file system)::
 
     <root>/bronze/...                 raw batch files (*.parquet, any depth)
+    <root>/bronze_packed/             lines of many small batches in few files
+    <root>/bronze_withdrawn/          copies of withdrawn batch files
+    <root>/bronze_set_aside/          which batches are packed or withdrawn
     <root>/gold/store_report/         published store-by-category report
     <root>/reviews/product_reviews/   stored product reviews
     <root>/_staging/                  batches being written
@@ -12,19 +15,19 @@ A published table is a folder of its own::
     snapshots/<id>/             one complete version of the table
     published/<number>_<id>     an empty file; the highest number is current
 
-Raw batches are only ever added: each append writes a new batch folder,
-staged outside the raw prefix and moved in with one rename, so a batch
-becomes visible whole. A reporting table is replaced by writing a new
-snapshot and then creating its empty file under ``published``. Snapshots
-never move, so a run that stops anywhere leaves the old or the new table
-readable, and a DataFrame or view over an older snapshot keeps working.
-Old snapshots stay until the lake's owner removes them. One writer per
-table is assumed.
+Raw batches are only ever added. A batch is one object, written outside the raw
+prefix and put in place as the last step. Object stores copy an object whole or
+not at all, so readers never see part of a batch there either; no folder is ever
+renamed. A reporting table is replaced by writing a new snapshot and then
+creating its empty file under ``published``. Snapshots never move, so a run that
+stops anywhere leaves the old or the new table readable, and a DataFrame or view
+over an older snapshot keeps working. Old snapshots stay until the lake's owner
+removes them. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -41,6 +44,8 @@ from tillpoint.schemas import (
     SALES,
     SALES_COLUMNS,
     SALES_WITH_FILE,
+    SET_ASIDE,
+    SET_ASIDE_DIR,
     schema_mismatch,
 )
 from tillpoint.sources.fs import LakeFS, escape_glob, join_path, run_id
@@ -76,7 +81,12 @@ def scan_bronze(spark: SparkSession, root: str) -> DataFrame:
     sales schema is applied and ``archivo`` gives the file's key relative
     to the root. Nothing is parsed, cleaned or de-duplicated. An empty raw
     layer gives zero rows; a missing one raises.
+
+    Packed batches are read from the files that hold them now, under their old
+    keys, and withdrawn ones are left out.
     """
+    if set_aside(spark, root) is not None:
+        return scan_batches(spark, root)
     path = join_path(root, BRONZE_DIR)
     df = (
         spark.read.schema(SALES)
@@ -87,6 +97,58 @@ def scan_bronze(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
 
 
+def set_aside(spark: SparkSession, root: str) -> DataFrame | None:
+    """Batches not read from their own file any more (``clave``, ``paquete``), or ``None`` if there never were any."""
+    return scan_table(spark, root, SET_ASIDE_DIR, SET_ASIDE)
+
+
+def withdrawn_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the batches that were withdrawn: ``clave``."""
+    moved = set_aside(spark, root)
+    moved = spark.createDataFrame([], SET_ASIDE) if moved is None else moved
+    return moved.where("paquete is null").select("clave")
+
+
+def batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """Key and size of every batch file that lies under the raw prefix: ``clave``, ``tamano_bytes``, ``path``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(escape_glob(join_path(root, BRONZE_DIR)))
+    )
+    key = F.regexp_extract("path", "/(" + BRONZE_DIR + "/.*)", 1)
+    for form in LakeFS(spark, root).qualified_forms(root):
+        prefix = form.rstrip("/") + "/"
+        key = F.when(F.col("path").startswith(prefix), F.col("path").substr(len(prefix) + 1, 1 << 30)).otherwise(key)
+    return files.select(key.alias("clave"), F.col("length").alias("tamano_bytes"), "path")
+
+
+def scan_batches(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """Lines of some batches (``clave``; all by default), wherever they are stored now, with their ``archivo``.
+
+    Withdrawn batches have none. The driver lists the batches that still have a
+    file of their own, as any reader of those files does.
+    """
+    moved = set_aside(spark, root)
+    own = batch_files(spark, root) if keys is None else keys
+    if moved is not None:
+        own = own.join(moved, "clave", "left_anti")
+    paths = [escape_glob(join_path(root, r.clave)) for r in own.select("clave").distinct().collect()]
+    lines = spark.createDataFrame([], SALES_WITH_FILE)
+    if paths:
+        lines = spark.read.schema(SALES).parquet(*paths).select(*SALES_COLUMNS, file_key(spark, root).alias("archivo"))
+    folders = set() if moved is None else {r.paquete for r in moved.select("paquete").distinct().collect()}
+    if not (packs := sorted(folders - {None})):
+        return lines
+    packed = spark.read.schema(SALES_WITH_FILE).parquet(*(escape_glob(join_path(root, p)) for p in packs))
+    if None in folders or keys is not None:
+        wanted = moved.where("paquete is not null").select("clave")
+        wanted = wanted if keys is None else wanted.join(keys, "clave", "left_semi")
+        packed = packed.join(wanted.withColumnRenamed("clave", "archivo"), "archivo", "left_semi").select(*SALES_WITH_FILE.names)
+    return packed.unionByName(lines) if paths else packed
+
+
 def scan_glob(spark: SparkSession, root: str, pattern: str = "bronze/*.parquet") -> DataFrame:
     """Rows of the files matching a glob relative to the root, plus ``archivo``.
 
@@ -138,18 +200,6 @@ def scan_reviews(spark: SparkSession, root: str) -> DataFrame | None:
     return scan_table(spark, root, REVIEWS_DIR, REVIEWS)
 
 
-def _arrow_type_name(t) -> str:
-    import pyarrow as pa
-
-    if pa.types.is_int64(t):
-        return "bigint"
-    if pa.types.is_string(t) or pa.types.is_large_string(t):
-        return "string"
-    if pa.types.is_float64(t):
-        return "double"
-    return str(t)
-
-
 def arrow_uri(uri: str) -> str:
     """A file URI as pyarrow's file systems expect it (file:///..., s3://...)."""
     if uri.startswith("file:/") and not uri.startswith("file:///"):
@@ -159,7 +209,25 @@ def arrow_uri(uri: str) -> str:
     return uri
 
 
-def _arrow_open(uri: str):
+def s3_arguments(setting: Callable[[str], str | None]) -> dict:
+    """Arguments of pyarrow's S3 file system for a session's ``fs.s3a.*`` settings.
+
+    ``setting`` gives the value of a setting by name. What is not set is left
+    to pyarrow, which looks in the usual places for credentials.
+    """
+    names = {"access_key": "access.key", "secret_key": "secret.key", "session_token": "session.token", "region": "endpoint.region"}
+    found = {k: setting(f"fs.s3a.{name}") for k, name in names.items()}
+    found["anonymous"] = "Anonymous" in (setting("fs.s3a.aws.credentials.provider") or "")
+    scheme, _, host = (setting("fs.s3a.endpoint") or "").rpartition("://")
+    found["endpoint_override"] = host.rstrip("/")
+    secure = (setting("fs.s3a.connection.ssl.enabled") or "true").lower() == "true"
+    found["scheme"] = scheme or (None if secure else "http")
+    virtual = (setting("fs.s3a.path.style.access") or "false").lower() != "true"
+    found["force_virtual_addressing"] = virtual and bool(host)
+    return {k: v for k, v in found.items() if v}
+
+
+def _arrow_open(uri: str, s3: dict):
     """(pyarrow file system, path) for a raw (not percent-encoded) file URI,
     as Spark's binary file listing gives it."""
     from urllib.parse import quote
@@ -169,51 +237,49 @@ def _arrow_open(uri: str):
     uri = arrow_uri(uri)
     if uri.startswith("file://"):
         return pafs.LocalFileSystem(), uri[len("file://"):]
+    if uri.startswith("s3://"):
+        return pafs.S3FileSystem(**s3), uri[len("s3://"):]
     return pafs.FileSystem.from_uri(quote(uri, safe=":/?#[]@!$&'()*+,;="))
 
 
-def bronze_schema_problems(spark: SparkSession, root: str) -> DataFrame:
-    """Raw batch files whose own columns or types differ from the sales schema.
+def bronze_schema_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every way in which a raw batch file's own columns depart from the sales schema.
 
-    Each file's footer is read inside Spark tasks (the file list itself is a
-    distributed listing), so the check scales with the number of files.
-    Output: ``path``, ``problem``; no rows when every file conforms.
+    One row per file and column: ``archivo``, ``columna``, ``problema`` ('falta'
+    for a missing column, 'sobra' for one not expected, 'tipo' for another
+    type), ``esperado`` and ``encontrado`` (types). Column order does not
+    matter, names are case-sensitive. Footers are read inside Spark tasks, with
+    the session's own ``fs.s3a.*`` settings on S3-compatible storage, so the
+    check scales with the number of files and reaches what the session reads.
     """
     want = {f.name: f.dataType.simpleString() for f in SALES.fields}
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(escape_glob(join_path(root, BRONZE_DIR)))
-        .select("path")
-    )
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    s3 = s3_arguments(hadoop.get)
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
 
         for pdf in batches:
-            problems = []
-            for uri in pdf["path"]:
-                fs, path = _arrow_open(uri)
-                have = {f.name: _arrow_type_name(f.type) for f in pq.read_schema(path, filesystem=fs)}
-                issues = [f"missing column {c}" for c in want if c not in have]
-                issues += [
-                    f"column {c} is {have[c]}, expected {want[c]}"
-                    for c in want
-                    if c in have and have[c] != want[c]
-                ]
-                issues += [f"extra column {c}" for c in have if c not in want]
-                problems.append("; ".join(issues) if issues else None)
-            yield pd.DataFrame({"path": pdf["path"], "problem": problems})
-
-    return files.mapInPandas(check, "path string, problem string").where(F.col("problem").isNotNull())
+            found = []
+            for key, uri in zip(pdf["clave"], pdf["path"], strict=True):
+                fs, path = _arrow_open(uri, s3)
+                have = {f.name: f.dataType.simpleString() for f in from_arrow_schema(pq.read_schema(path, filesystem=fs)).fields}
+                found += [(key, c, "falta", t, None) for c, t in want.items() if c not in have]
+                found += [(key, c, "sobra", None, t) for c, t in have.items() if c not in want]
+                found += [(key, c, "tipo", t, have[c]) for c, t in want.items() if have.get(c, t) != t]
+            yield pd.DataFrame(found, columns=["archivo", "columna", "problema", "esperado", "encontrado"])
+
+    schema = "archivo string, columna string, problema string, esperado string, encontrado string"
+    return batch_files(spark, root).select("clave", "path").mapInPandas(check, schema)
 
 
 def check_bronze_schemas(spark: SparkSession, root: str) -> None:
     """Raise :class:`SchemaMismatchError` if any raw batch file has other columns or types."""
-    bad = bronze_schema_problems(spark, root).limit(10).collect()
+    bad = bronze_schema_audit(spark, root).limit(10).collect()
     if bad:
-        detail = "; ".join(f"{r.path}: {r.problem}" for r in bad)
+        said = {"falta": "missing column {0.columna}", "sobra": "extra column {0.columna}", "tipo": "column {0.columna} is {0.encontrado}, expected {0.esperado}"}
+        detail = "; ".join(f"{r.archivo}: {said[r.problema].format(r)}" for r in bad)
         raise SchemaMismatchError(f"raw batch files differ from the sales schema: {detail}")
 
 
@@ -248,10 +314,12 @@ def append_bronze(batch: DataFrame, root: str) -> int:
 
     The batch must have exactly the seven sales columns with their types
     (in any order), else it is refused before anything is written. It is
-    written as a new folder ``bronze/<yyyyMMdd_HHmmss>_<id>/`` (created on
-    first use) and earlier batches are never touched. Each file in it is
-    called ``<number>/ventas_super_<yyyyMMdd_HHmmss>.parquet``, as readers
-    take the upload time from the file name.
+    The batch must have exactly the seven sales columns with their types
+    (in any order), else it is refused before anything is written. It becomes
+    one object, ``bronze/<yyyyMMdd_HHmmss>_<id>/ventas_super_<yyyyMMdd_HHmmss>.parquet``,
+    as readers take the upload time from the file name; earlier batches are
+    never touched. One task writes it: store larger loads as several batches,
+    for which :func:`store_batches` uses all tasks.
     """
     problems = schema_mismatch(batch.schema, SALES)
     if problems:
@@ -260,19 +328,49 @@ def append_bronze(batch: DataFrame, root: str) -> int:
     fs = LakeFS(spark, root)
     rid = run_id()
     staging = join_path(root, "_staging", f"bronze-{rid}")
-    name = f"ventas_super_{rid.rsplit('_', 1)[0]}.parquet"
     try:
-        batch.select(*SALES_COLUMNS).write.parquet(staging)
-        rows = spark.read.parquet(escape_glob(staging)).count()
-        parts = [n for n in fs.list_names(staging) if n.endswith(".parquet")]
-        for number, part in enumerate(sorted(parts)):
-            fs.rename(join_path(staging, part), join_path(staging, str(number), name))
-    except Exception:
+        batch.select(*SALES_COLUMNS).coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staging)
+        rows = spark.read.schema(SALES).parquet(escape_glob(staging)).count()
+        part = next(n for n in fs.list_names(staging) if n.endswith(".parquet"))
+        name = f"ventas_super_{rid.rsplit('_', 1)[0]}.parquet"
+        fs.rename(join_path(staging, part), join_path(root, BRONZE_DIR, rid, name))
+    finally:
+        if fs.exists(staging):
+            fs.delete_own(staging)
+    return rows
+
+
+def store_batches(lines: DataFrame, root: str) -> int:
+    """Store many batches at once, each whole or not at all; returns the rows stored.
+
+    ``archivo`` gives the key of each line's batch, which becomes the one object
+    with that key. A key that is stored already keeps what it has: a repeated
+    upload adds nothing. Any number of writers may store batches at the same
+    time. A stop at any point leaves some batches complete and the others
+    unseen, for the next upload to store.
+    """
+    problems = schema_mismatch(lines.schema, SALES_WITH_FILE)
+    if problems:
+        raise SchemaMismatchError(f"batches refused: {'; '.join(problems)}")
+    spark = lines.sparkSession
+    fs = LakeFS(spark, root)
+    staging = join_path(root, "_staging", f"bronze-{run_id()}")
+    try:
+        parted = lines.select(*SALES_WITH_FILE.names).repartition("archivo")
+        parted.write.option("maxRecordsPerFile", 0).parquet(staging, partitionBy="archivo")
+        written = spark.read.schema(SALES_WITH_FILE).parquet(escape_glob(staging))
+        files = written.groupBy("archivo", file_key(spark, root).alias("parte")).agg(F.count(F.lit(1)).alias("filas")).collect()
+        if any(f.archivo is None for f in files):
+            raise ValueError("batches refused: some lines have no batch key")
+        rows = 0
+        for f in files:
+            target = join_path(root, f.archivo)
+            if not fs.exists(target):
+                fs.rename(join_path(root, f.parte), target)
+                rows += f.filas
+    finally:
         if fs.exists(staging):
             fs.delete_own(staging)
-        raise
-    fs.mkdirs(join_path(root, BRONZE_DIR))
-    fs.rename(staging, join_path(root, BRONZE_DIR, rid))
     return rows
 
 
