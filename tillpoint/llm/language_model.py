@@ -179,7 +179,7 @@ def score(docs: DataFrame, learns: Column, text: str = "text", block_bytes: int
     held = F.pmod(F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))), F.lit(10)) == 0
     part = F.when(learns, F.when(held, 2).otherwise(1)).otherwise(0)
     buckets = passages.bucket_count(passages.text_bytes(docs, text))
-    blocks = passages.stored_blocks(docs.select(*(F.col(f"`{f.name}`") for f in own), part.alias(_PART)), text, block_bytes)
+    blocks = passages.stored_blocks(docs.select(*(F.col(f"`{f.name}`") for f in own), part.alias(_PART)), text, block_bytes, 2 * buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in passages.each(batches):
@@ -189,28 +189,32 @@ def score(docs: DataFrame, learns: Column, text: str = "text", block_bytes: int
     words, tokens, held_tokens = (n or 0 for n in replies.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_held")).first())
     known = blocks.join(replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("replies")), "block")
 
+    def compared(row: dict) -> pa.RecordBatch:
+        block = Block(row["rows"], text, buckets)
+        totals = block.totals(row["replies"])[:, :, block.part == 2]
+        context, pair, word = _estimates(totals[:, 0] - totals[:, 1], tokens - held_tokens)
+        cells, n = np.unique(np.stack([context, _ratio(pair, words), _ratio(word, words)]), axis=1, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (*cells, n)], names=["context", "pair", "word", "n"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in passages.each(batches):
-            block = Block(row["rows"], text, buckets)
-            totals = block.totals(row["replies"])[:, :, block.part == 2]
-            context, pair, word = _estimates(totals[:, 0] - totals[:, 1], tokens - held_tokens)
-            cells, n = np.unique(np.stack([context, _ratio(pair, words), _ratio(word, words)]), axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (*cells, n)], names=["context", "pair", "word", "n"])
+        yield from map(compared, passages.each(batches))  # a block is gone before the next one is read
 
     cells = known.mapInArrow(compare, "context long, pair long, word long, n long").groupBy("context", "pair", "word").agg(F.sum("n"))
     weights = learned_weights(np.array([tuple(r) for r in cells.collect()], np.int64))
 
+    def rated(row: dict) -> pa.RecordBatch:
+        block = Block(row["rows"], text, buckets)
+        totals = block.totals(row["replies"])[:, 0]
+        context, pair, word = _estimates(totals, tokens)
+        mixed = (weights[context] * np.stack([pair, word, np.full(len(word), 1 / (words + 1))], axis=1)).sum(axis=1)
+        plain = (totals[0] + 0.1) / (tokens + 0.1 * (words + 1))
+        starts = block.ends - block.lengths
+        sums = [np.add.reduceat(v, starts) for v in ((totals[0] > 0).astype(np.int64), np.log10(plain), np.log10(mixed))]
+        made = [block.lengths, sums[0], np.full(len(starts), tokens), *sums[1:]]
+        columns = [block.rows.column(f.name) for f in own] + [pa.array(m) for m in made]
+        return pa.RecordBatch.from_arrays(columns, names=schema.names)
+
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in passages.each(batches):
-            block = Block(row["rows"], text, buckets)
-            totals = block.totals(row["replies"])[:, 0]
-            context, pair, word = _estimates(totals, tokens)
-            mixed = (weights[context] * np.stack([pair, word, np.full(len(word), 1 / (words + 1))], axis=1)).sum(axis=1)
-            plain = (totals[0] + 0.1) / (tokens + 0.1 * (words + 1))
-            starts = block.ends - block.lengths
-            sums = [np.add.reduceat(v, starts) for v in ((totals[0] > 0).astype(np.int64), np.log10(plain), np.log10(mixed))]
-            made = [block.lengths, sums[0], np.full(len(starts), tokens), *sums[1:]]
-            columns = [block.rows.column(f.name) for f in own] + [pa.array(m) for m in made]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        yield from map(rated, passages.each(batches))
 
     return known.mapInArrow(rate, schema)

@@ -27,6 +27,8 @@ from tillpoint.llm.batches import slices, work_folder
 
 #: Distinct continuations of one anchor in a block beyond which its windows are all looked up singly.
 MANY = 16
+#: Parts of the stored blocks at most; Spark allows twice as many buckets.
+MOST_PARTS = 50_000
 #: Symbols that are hashed at a time.
 STRETCH = 1 << 16
 _REPLY = np.dtype([("at", "<u4"), ("first", "<i8"), ("several", "u1"), ("mixed", "u1")])
@@ -58,11 +60,12 @@ def unplaned(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
-def stored_blocks(docs: DataFrame, text: str, block_bytes: int) -> DataFrame:
+def stored_blocks(docs: DataFrame, text: str, block_bytes: int, parts: int) -> DataFrame:
     """Write the rows in blocks, all columns included.
 
     A block is a slice of rows in Arrow's stream format. The table is bucketed
-    by block, so that joining the exchanged answers never moves the texts.
+    by block, so that joining the exchanged answers never moves the texts. A
+    task holds the blocks of a whole part: ``parts`` should grow with the texts.
     """
     spark = docs.sparkSession
 
@@ -78,7 +81,7 @@ def stored_blocks(docs: DataFrame, text: str, block_bytes: int) -> DataFrame:
                 number += 1
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_PARTS)
     folder = work_folder(spark, "blocks")
     name = "blocks_" + folder.rsplit("blocks-", 1)[1].replace("-", "_")
     rows = docs.mapInArrow(pack, "block long, rows binary").repartition(parts, "block")

@@ -220,7 +220,7 @@ def remove_repeats(
     own = [f for f in docs.schema.fields if f.name not in {a.name for a in added}]
     schema = StructType([*own, *added])
     buckets = passages.bucket_count(passages.text_bytes(docs, text))
-    blocks = passages.stored_blocks(docs.select(*(F.col(f"`{f.name}`") for f in own)), text, block_bytes)
+    blocks = passages.stored_blocks(docs.select(*(F.col(f"`{f.name}`") for f in own)), text, block_bytes, 2 * buckets)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in passages.each(batches):
@@ -230,13 +230,15 @@ def remove_repeats(
         for row in passages.each(batches):
             yield ByteBlock(row["rows"], key, text, window, anchor).doubtful(row["pieces"], buckets, most)[1].sent(row["block"])
 
+    def cleaned(row: dict) -> pa.RecordBatch:
+        block = ByteBlock(row["rows"], key, text, window, anchor)
+        whole, run, start, owner = block.doubtful(row["pieces"], buckets, most)
+        gone = block.text.covered(block.text.pieces.start[whole], block.text.pieces.windows[whole])
+        gone |= block.text.covered(start[run.first_owner(row["suffixes"]) < owner], 1)
+        return _cleaned(block, gone, text, schema.names)
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in passages.each(batches):
-            block = ByteBlock(row["rows"], key, text, window, anchor)
-            whole, run, start, owner = block.doubtful(row["pieces"], buckets, most)
-            gone = block.text.covered(block.text.pieces.start[whole], block.text.pieces.windows[whole])
-            gone |= block.text.covered(start[run.first_owner(row["suffixes"]) < owner], 1)
-            yield _cleaned(block, gone, text, schema.names)
+        yield from map(cleaned, passages.each(batches))  # a block is gone before the next one is read
 
     pieces = written(passages.answered(blocks.mapInArrow(index, passages.SENT), "pieces"), "pieces")
     known = blocks.join(pieces, "block", "left")

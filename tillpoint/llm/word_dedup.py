@@ -65,7 +65,7 @@ def remove_repeats(
     """
     buckets = passages.bucket_count(passages.text_bytes(docs, text))
     kept = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed")]
-    blocks = passages.stored_blocks(docs.select(*(f"`{f.name}`" for f in kept)), text, block_bytes)
+    blocks = passages.stored_blocks(docs.select(*(f"`{f.name}`" for f in kept)), text, block_bytes, 2 * buckets)
     schema = StructType([*kept, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
