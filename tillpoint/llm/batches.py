@@ -82,5 +82,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
     path = work_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

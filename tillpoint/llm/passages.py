@@ -87,7 +87,7 @@ def stored_blocks(docs: DataFrame, text: str, block_bytes: int, parts: int) -> D
     rows = docs.mapInArrow(pack, "block long, rows binary")
     if parts == MOST_PARTS:  # below that a part holds a block or two, and a task can write them where they belong
         rows = rows.repartition(parts, "block")
-    rows.write.bucketBy(parts, "block").option("path", folder).saveAsTable(name)
+    rows.write.option("compression", "zstd").bucketBy(parts, "block").option("path", folder).saveAsTable(name)
     blocks = spark.table(name)
     spark.sql(f"drop table {name}")  # the files stay, and with them the table just read
     return blocks
