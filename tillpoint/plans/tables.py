@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import approx, audit, cleaning, enrich, reports
+from tillpoint.operators import approx, assortment, audit, cleaning, enrich, refunds, reports, trends
 from tillpoint.sources import listing, order_lines, synth
 
 
@@ -254,3 +254,40 @@ def reviews_with_sales(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line tagged with its quarantine reason (see ``plans.jobs.write_quarantine``)."""
     return audit.quarantine_invalid_lines(_sales(spark, folder))
+
+
+# Reports over clean lines ---------------------------------------------------
+
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_lines(_sales(spark, folder), read_table(spark, folder, "catalogo"))
+
+
+def store_abc_products(spark: SparkSession, folder: str) -> DataFrame:
+    return assortment.store_abc_products(_clean(spark, folder))
+
+
+def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return assortment.market_basket_rules(_clean(spark, folder))
+
+
+def shelf_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return assortment.shelf_gaps(_clean(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_bridge(_clean(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.demand_forecast(_clean(spark, folder))
+
+
+def gold_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.gold_report_history(_sales(spark, folder))
+
+
+def unmatched_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds.unmatched_refunds(
+        cleaning.distinct_uploads(_sales(spark, folder), read_table(spark, folder, "catalogo"))
+    )
