@@ -9,6 +9,8 @@ DataFrame; all but the last return the documents' own columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,20 @@ from tillpoint.llm.batches import written
 from tillpoint.llm.queries import table, vocabulary
 
 
+def beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step``, which may add columns, and return the documents' own columns.
+
+    All but ``doc_id`` and ``text`` have other names meanwhile, so that a column
+    of the documents is never replaced by an added one of the same name.
+    """
+    names = {c: c if c in ("doc_id", "text") else f"__own_{i}__" for i, c in enumerate(docs.columns)}
+    return step(docs.toDF(*names.values())).select(*(F.col(n).alias(c) for c, n in names.items()))
+
+
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that the quality classifier, fitted to these documents, rejects."""
-    return quality.classify(docs, quality.learn(docs)).where("keep").select(*docs.columns)
+    model = quality.learn(docs.select("text"))
+    return beside(docs, lambda rows: quality.classify(rows, model).where("keep"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +50,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def new_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out what a document with a smaller id already says; every document keeps its row."""
-    return suffix_dedup.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = beside(docs, suffix_dedup.remove_repeats)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark question or answer."""
-    return decontaminate.without_passages(docs, table(spark, folder, "benchmark"))
+    return beside(docs, lambda rows: decontaminate.without_passages(rows, table(spark, folder, "benchmark")))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
