@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tillpoint.llm.queries import table
 
@@ -36,3 +38,14 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, a), (None, b), (1, c), (9, d)], key=str)
+
+
+def test_columns_named_like_added_ones_keep_their_values(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    names = ["quality", "keep", "score", "n_words", "n_hit", "hit_items", "n_removed", "n_bytes", "component_id", "fingerprint"]
+    docs = table(spark, folder, "documents").select("doc_id", "text", *(F.concat(F.lit(c), "doc_id").alias(c) for c in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = corpus_pipeline.written(stage(spark, docs, folder), name)
+        assert out.columns == docs.columns, name
+        rows = out.drop("text").collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names), name

@@ -57,3 +57,12 @@ def test_null_blank_and_copied_texts_do_not_crowd_the_training_sample(spark, dat
     plain, mixed = quality.learn(docs), quality.learn(docs.union(blank))
     assert abs(plain.bias - mixed.bias) < 1e-6
     assert plain.posterior == pytest.approx(mixed.posterior)
+
+
+def test_languages_are_learned_from_whole_texts_and_from_copies_once(spark):
+    # Made-up texts: one header in front of all of them, and many copies of one.
+    head = "copyright notice " * 20
+    rows = [("aa", head + "lorem ipsum " * 50 + "finis")] + [("aa", head + "dolor sit")] * 300 + [("bb", "x"), (None, "y"), ("bb", None)]
+    found = language.learn(spark.createDataFrame(rows, "lang string, text string").repartition(4), sample_pieces=50, piece_chars=100)
+    assert set(found) == {"aa", "bb"} and found["bb"] == b"x"
+    assert b"finis" in found["aa"] and found["aa"].count(b"dolor sit") == 1

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.batches import map_slices
 
-SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 1_000
+SAMPLE_PIECES = 400
+PIECE_CHARS = 1_000
 PIECE_BYTES = 4096
 LEVEL = 3
 NARROW_MARGIN = 0.01
@@ -31,21 +31,25 @@ def letters(text: str | None) -> bytes:
     return b" ".join([word for word, _ in groupby((text or "").lower().encode().translate(_LETTERS).split())])
 
 
-def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
+def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_pieces: int = SAMPLE_PIECES, piece_chars: int = PIECE_CHARS) -> dict[str, bytes]:
     """Dictionary content per language, from a bounded sample of labelled rows.
 
-    The sample takes for each language the ``sample_texts`` texts with the
-    smallest hashes, and at most ``sample_chars`` characters of each, so it is
+    Whole texts are cut into pieces of ``piece_chars`` characters. The sample has
+    for each language the ``sample_pieces`` distinct pieces with the smallest
+    hashes, so every part of a text can be in it, copies count once, and it is
     the same however the table is partitioned. Null labels and texts are not
     used.
     """
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).where("lang is not null and text is not null")
-    part = F.struct(F.xxhash64("text").alias("hash"), F.substring("text", 1, sample_chars).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("part.hash", "part.text"))
-    chosen = rows.select("lang", part.alias("part")).withColumn("place", place).where(F.col("place") <= sample_texts)
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}"), F.lit(0))
+    pieces = rows.select("lang", F.explode(cut).alias("piece")).withColumn("hash", F.xxhash64("piece"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    # only hashes are shuffled to choose; the pieces themselves are read again afterwards
+    chosen = pieces.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= sample_pieces)
+    found = pieces.join(chosen, ["lang", "hash"]).groupBy("lang", "place").agg(F.min("piece").alias("piece"))
     texts: dict[str, list[bytes]] = {}
-    for row in chosen.orderBy("lang", F.desc("place")).collect():
-        texts.setdefault(row["lang"], []).append(letters(row["part"]["text"]))
+    for row in found.orderBy("lang", F.desc("place")).collect():
+        texts.setdefault(row["lang"], []).append(letters(row["piece"]))
     return {k: b" ".join(v) for k, v in sorted(texts.items())}
 
 
