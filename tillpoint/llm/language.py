@@ -44,9 +44,9 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_pi
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}"), F.lit(0))
     pieces = rows.select("lang", F.explode(cut).alias("piece")).withColumn("hash", F.xxhash64("piece"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    # only hashes are shuffled to choose; the pieces themselves are read again afterwards
+    # only hashes are shuffled to choose; the pieces are read again, beside at most sample_pieces hashes a language
     chosen = pieces.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= sample_pieces)
-    found = pieces.join(chosen, ["lang", "hash"]).groupBy("lang", "place").agg(F.min("piece").alias("piece"))
+    found = pieces.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "place").agg(F.min("piece").alias("piece"))
     texts: dict[str, list[bytes]] = {}
     for row in found.orderBy("lang", F.desc("place")).collect():
         texts.setdefault(row["lang"], []).append(letters(row["piece"]))
