@@ -115,3 +115,24 @@ def test_pieces_that_differ_in_the_lower_half_of_their_hash_are_not_repeats():
     replies = passages._answer(pa.Table.from_batches([passages.sent(k, e) for k, e in blocks.items()])).to_pylist()
     several = {k: e.answers([r for r in replies if r["block"] == k])[1].tolist() for k, e in blocks.items()}
     assert several == {1: [True], 2: [False], 3: [True, False]}
+
+
+def test_neighbouring_windows_are_sent_together():
+    """Made-up texts: two blocks whose long passages differ in one place each, so that all their windows are looked up."""
+    rng = random.Random(3)
+    passage = ["".join(rng.choices("abcdefghij klmnop", k=400)) for _ in range(40)]
+    blocks = []
+    for sign in "#%":
+        rows = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": [f"{p[:200]}{sign}{p[200:]}" for p in passage]})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as writer:
+            writer.write_batch(rows)
+        blocks.append(suffix_dedup.ByteBlock(sink.getvalue().to_pybytes(), "doc_id", "text", 50, 20))
+    buckets = 50
+    sent = [r for i, b in enumerate(blocks) for r in passages.sent(i, b.entries(buckets, 16)[0]).to_pylist()]
+    replies = []
+    for bucket in {r["bucket"] for r in sent}:
+        replies += passages._answer(pa.Table.from_pylist([r for r in sent if r["bucket"] == bucket])).to_pylist()
+    run = blocks[0].doubtful([r for r in replies if r["block"] == 0], buckets, 16)[1]
+    assert len(run.start) > 100
+    assert run.sent(0).nbytes < 20 * len(run.start)
