@@ -123,3 +123,15 @@ def test_a_small_run_opens_only_its_buckets_and_merged_parts(spark, tiny, tmp_pa
     one = state.stored_pairs({"bucket=3", state.stored_pairs().inputFiles()[0].rsplit("/", 2)[1]})
     assert len(one.inputFiles()) <= 6 < len(state.stored_pairs().inputFiles())
     assert rows(incremental.cells_to_gold(state.cells())) == rows(gold_store_report(lines.select(*SALES_COLUMNS).crossJoin(spark.range(7)).drop("id")))
+
+
+def test_many_batches_are_joined_by_one_scan(spark, tiny, lake_root):
+    lake.store_batches(numbered(tiny), lake_root)
+    stored = lake.scan_bronze(spark, lake_root)
+    keys = stored.select(F.col("archivo").alias("clave")).distinct()
+    joined = lake.union_stored_batches(spark, lake_root, keys)
+    assert rows(joined) == rows(stored)
+    assert joined._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+    spark.range(1).write.parquet(f"{lake_root}/bronze/other")
+    with pytest.raises(lake.SchemaMismatchError):
+        lake.union_stored_batches(spark, lake_root, lake.batch_files(spark, lake_root).select("clave"))
