@@ -1,6 +1,7 @@
 """Packing and withdrawing raw batches, and the incremental report that follows them."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillpoint.operators.reports import gold_store_report
@@ -135,3 +136,23 @@ def test_many_batches_are_joined_by_one_scan(spark, tiny, lake_root):
     spark.range(1).write.parquet(f"{lake_root}/bronze/other")
     with pytest.raises(lake.SchemaMismatchError):
         lake.union_stored_batches(spark, lake_root, lake.batch_files(spark, lake_root).select("clave"))
+
+
+def test_many_batches_are_appended_at_once(spark, tiny, lake_root, monkeypatch):
+    lines = numbered(tiny)
+    writes, write = [], DataFrameWriter.parquet
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **o: writes.append(path) or write(self, path, *a, **o))
+        assert lake.append_bronze(lines, lake_root, by="archivo") == lines.count()
+    assert len(writes) == 1
+    stored = lake.scan_bronze(spark, lake_root)
+    assert rows(stored.select(*SALES_COLUMNS)) == rows(lines.select(*SALES_COLUMNS))
+
+    def batches(df):
+        """The lines of each batch, in the order of their keys."""
+        held = df.collect()
+        return [sorted((tuple(r)[:-1] for r in held if r.archivo == key), key=str) for key in sorted({r.archivo for r in held})]
+
+    assert sorted(batches(stored), key=str) == sorted(batches(lines), key=str)
+    with pytest.raises(lake.SchemaMismatchError):
+        lake.append_bronze(lines.drop("cantidad"), lake_root, by="archivo")
