@@ -156,3 +156,23 @@ def test_many_batches_are_appended_at_once(spark, tiny, lake_root, monkeypatch):
     assert sorted(batches(stored), key=str) == sorted(batches(lines), key=str)
     with pytest.raises(lake.SchemaMismatchError):
         lake.append_bronze(lines.drop("cantidad"), lake_root, by="archivo")
+
+
+def written_plans(monkeypatch):
+    """Path, plan and options of every Parquet table that is written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def seen(self, path, *args, **options):
+        plans.append((path, self._df._jdf.queryExecution().executedPlan().toString(), options))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    return plans
+
+
+def test_packing_moves_no_lines_between_tasks(spark, tiny, lake_root, monkeypatch):
+    lake.store_batches(numbered(tiny), lake_root)
+    plans = written_plans(monkeypatch)
+    raw_layer.compact_bronze(spark, lake_root)
+    (plan,) = (plan for path, plan, _ in plans if "bronze_packed/" in path)
+    assert "Exchange range" not in plan and "Sort" not in plan

@@ -44,8 +44,8 @@ def compact_bronze(spark: SparkSession, root: str, pack_bytes: int = PACK_BYTES)
     keys = small.select("clave").union(known.where(F.col("paquete").isin(again)).select("clave"))
     total = (size or 0) + sum(packs[p] for p in again)
     pack = join_path(PACKED_DIR, run_id())
-    lines = scan_batches(spark, root, keys).repartitionByRange(max(1, -(-total // pack_bytes)), "archivo")
-    lines.sortWithinPartitions("archivo").write.parquet(join_path(root, pack))
+    lines = scan_batches(spark, root, keys).coalesce(max(1, -(-total // pack_bytes)))  # whole files, so nothing is shuffled
+    lines.write.parquet(join_path(root, pack))
     rest = known.join(keys, "clave", "left_anti")
     publish_table(rest.union(keys.select("clave", F.lit(pack))), root, SET_ASIDE_DIR, SET_ASIDE)
     return scan_bronze(spark, root)
