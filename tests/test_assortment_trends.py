@@ -82,6 +82,13 @@ def test_refunds_use_up_earlier_sales(spark):
     assert want and {(*r[:6], tuple(r.tickets)) for r in got} == want and len(got) == len(want)
 
 
+def test_sales_without_refunds_are_left_out_early(spark):
+    rows = [(1, "2024-03-01 10:00:00", "A", "x", 2.0, 3), (2, "2024-03-01 10:00:00", "A", "y", 2.0, 3), (3, "2024-03-01 11:00:00", "A", "x", 2.0, -4)]
+    found = refunds.unmatched_refunds(lines(spark, rows))
+    assert [(r.producto, r.unidades_devueltas, r.unidades_sin_venta, r.tickets) for r in found.collect()] == [("x", 4, 1, [3])]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def daily_sales(spark, units_on, days=70):
     start = date(2024, 1, 1)
     rows = [(i, f"{start + timedelta(i)} 10:00:00", s, "x", 1.0, units_on(i, s)) for i in range(days) for s in "AB" if units_on(i, s)]
