@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tillpoint.operators.audit import quarantine_invalid_lines
 from tillpoint.operators.reports import gold_store_report
 from tillpoint.plans import incremental, jobs, raw_layer
 from tillpoint.schemas import SALES_COLUMNS
@@ -176,3 +177,9 @@ def test_packing_moves_no_lines_between_tasks(spark, tiny, lake_root, monkeypatc
     raw_layer.compact_bronze(spark, lake_root)
     (plan,) = (plan for path, plan, _ in plans if "bronze_packed/" in path)
     assert "Exchange range" not in plan and "Sort" not in plan
+
+
+def test_splitting_lines_sorts_none(spark, tiny, lake_root, monkeypatch):
+    plans = written_plans(monkeypatch)
+    jobs.write_quarantine(quarantine_invalid_lines(tiny), lake_root)
+    assert plans and not any("Sort" in plan or options.get("partitionBy") for _, plan, options in plans)

@@ -202,16 +202,12 @@ def dashboard_read(spark: SparkSession, root: str, store: str | None = None) ->
 def write_quarantine(flagged: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write usable lines and quarantined lines (with ``motivo``) as two tables.
 
-    One pass: both are parts of one snapshot, partitioned by whether a line
-    is quarantined, so readers get both tables of a run or neither. Returns
-    them read back; together they hold every input line.
+    Both are parts of one snapshot, so readers get both tables of a run or
+    neither. Returns them read back; together they hold every input line.
     """
     spark = flagged.sparkSession
-    parted = flagged.withColumn("cuarentena", F.col("motivo").isNotNull())
-    snapshot = write_snapshot(parted, root, CHECKED_LINES_DIR, "cuarentena")
-    for part in _checked_parts(snapshot_path(root, CHECKED_LINES_DIR, snapshot)):
-        if not LakeFS(spark, root).exists(part):
-            spark.createDataFrame([], flagged.schema).write.parquet(part)
+    held = F.col("motivo").isNotNull()
+    snapshot = write_snapshot(flagged, root, CHECKED_LINES_DIR, {"cuarentena=false": ~held, "cuarentena=true": held})
     switch_to(spark, root, CHECKED_LINES_DIR, snapshot)
     return read_quarantine(spark, root)
 
