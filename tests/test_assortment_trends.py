@@ -55,6 +55,14 @@ def test_rules_equal_all_subsets(spark, receipts):
         assert r.lift == pytest.approx(float(lift))
 
 
+def test_frequent_sets_grow_only_from_frequent_ones(spark):
+    held = [["a", "b", "c", "d"]] * 3 + [["a", "b", "e"]] * 2 + [["b", "é"], []]
+    receipts = spark.createDataFrame([(b,) for b in held], "items array<string>")
+    found = assortment.frequent_sets(receipts, 3).collect()
+    want = {s: 3 for n in range(1, 5) for s in combinations("abcd", n)} | {("a",): 5, ("b",): 6, ("a", "b"): 5}
+    assert {tuple(r["items"]): r.freq for r in found} == want and len(found) == len(want)
+
+
 def test_refunds_use_up_earlier_sales(spark):
     draw = random.Random(5)
     rows = []

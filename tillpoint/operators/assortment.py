@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,22 +66,55 @@ FROM placed
 """
 
 
+def frequent_sets(receipts: DataFrame, least: int) -> DataFrame:
+    """Sets of products, of any size, that at least ``least`` receipts hold: ``items`` (in order) and ``freq``.
+
+    ``receipts`` has an array ``items`` per receipt, in ascending order and
+    without repeats. Sets grow by one product at a time, and only frequent ones
+    grow further. Receipts stay where they are: tasks count the sets within
+    theirs, and exchange one row per set.
+    """
+    items = receipts.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    found = [checkpointed(items.where(F.col("freq") >= least).select(F.array("item").alias("items"), "freq"))]
+    known = found[0].agg(F.collect_list(F.col("items")[0]).alias("known"))
+    held = receipts.crossJoin(F.broadcast(known)).select(F.array_intersect("items", "known").alias("rest"))
+    held = checkpointed(held.where(F.size("rest") > 1))
+    sets = _one_more(held.select(F.slice("rest", 1, 0).alias("items"), "rest"))
+    while not found[-1].isEmpty():
+        sets = _one_more(sets)
+        counted = sets.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
+        found.append(checkpointed(counted))
+        sets = sets.join(found[-1].select("items"), "items", "left_semi")
+    return reduce(DataFrame.union, found)
+
+
+def _one_more(sets: DataFrame) -> DataFrame:
+    """Each set with each product of ``rest`` added to it; ``rest`` keeps what comes after that product."""
+    longer = sets.select("items", "rest", F.posexplode("rest").alias("place", "item"))
+    return longer.select(
+        F.concat("items", F.array("item")).alias("items"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+    )
+
+
 def market_basket_rules(lines: DataFrame, min_support: str = "0.01", min_confidence: str = "0.3") -> DataFrame:
     """Products bought together: who buys ``antecedente`` often buys ``consecuente`` too.
 
     A receipt is all lines with one store, number and time, and holds a product
-    or not. Frequent sets of any size come from Spark's parallel FP-growth.
+    or not. Sets of products of any size count (see :func:`frequent_sets`).
     Thresholds are decimal texts and are compared as whole numbers, so a rule
     that just reaches one is never lost to rounding.
     """
-    baskets = checkpointed(
-        lines.groupBy("tienda_id", "ticket_id", "timestamp").agg(F.collect_set("producto").alias("items")).select("items")
-    )
+    # receipts hold numbers for products, which are shorter and faster to compare than names
+    names = lines.select("producto").where("producto is not null").distinct()
+    names = checkpointed(names.withColumn("item", F.row_number().over(Window.orderBy("producto"))))
+    numbered = lines.join(names, "producto", "left").groupBy("tienda_id", "ticket_id", "timestamp")
+    baskets = checkpointed(numbered.agg(F.sort_array(F.collect_set("item")).alias("items")).select("items"))
     total = baskets.count()
     least = max(1, math.ceil(Fraction(min_support) * total))
-    # half a receipt below the limit: FP-growth rounds its share up to whole receipts
-    mined = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1)).fit(baskets)
-    sets = checkpointed(mined.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+    sets = frequent_sets(baskets, least).withColumn("item", F.explode("items")).join(names, "item")
+    sets = sets.groupBy(F.col("items").alias("set"), "freq").agg(F.sort_array(F.collect_list("producto")).alias("items"))
+    sets = checkpointed(sets.select("items", "freq"))
     rules = (
         sets.where(F.size("items") > 1)
         .select("items", F.col("freq").alias("tickets"), F.explode("items").alias("consecuente"))
