@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tillpoint.operators import assortment, refunds, trends
+from tillpoint.operators import assortment, cleaning, refunds, trends
 from tillpoint.plans import tables
 from tillpoint.schemas import SALES
 
@@ -63,6 +63,14 @@ def test_frequent_sets_grow_only_from_frequent_ones(spark):
     assert {tuple(r["items"]): r.freq for r in found} == want and len(found) == len(want)
 
 
+def test_product_spelling_from_a_given_table_of_labels(spark):
+    catalog = spark.createDataFrame([("Bebidas", "Vino")], "categoria string, producto string")
+    labels = spark.createDataFrame([(" vino",), ("VINO",), ("Pan",)], "producto string")
+    sold = lines(spark, [(1, "2024-03-01 10:00:00", "A", p, 1.0, 1) for p in (" vino", "Pan", None)])
+    got = cleaning.normalize_products(sold, catalog, labels).select("producto").collect()
+    assert sorted(r.producto or "" for r in got) == ["", "Pan", "Vino"]
+
+
 def test_refunds_use_up_earlier_sales(spark):
     draw = random.Random(5)
     rows = []
