@@ -173,3 +173,17 @@ def test_stream_refuses_the_state_of_another_checkpoint(spark, tiny_batches, tmp
     with pytest.raises(ValueError, match="belongs to"):
         jobs.incremental_gold_merge(spark, root, listing_of(spark, root)[0], state)
     assert rows(lake.scan_gold(spark, root)) == before
+
+
+def test_hourly_stream_keeps_only_small_sums_and_counts_a_replayed_batch_once(spark, tiny_batches, tmp_path):
+    root, ck = str(tmp_path / "lake"), tmp_path / "ck"
+    for batch in tiny_batches:
+        lake.append_bronze(batch, root)
+    gold_stream.hourly_sales_stream(spark, root, str(ck), max_files_per_trigger=1).awaitTermination()
+    want = rows(sales_by_hour(tiny_batches[0].unionByName(tiny_batches[1])))
+    assert rows(gold_stream.read_hourly_sales(spark, root)) == want
+    assert not (ck / "state").exists()
+    (ck / "commits" / "1").unlink()  # as if the stream had stopped before noting its last micro-batch
+    (ck / "commits" / ".1.crc").unlink(missing_ok=True)
+    gold_stream.hourly_sales_stream(spark, root, str(ck), max_files_per_trigger=1).awaitTermination()
+    assert rows(gold_stream.read_hourly_sales(spark, root)) == want
