@@ -175,6 +175,24 @@ def test_stream_refuses_the_state_of_another_checkpoint(spark, tiny_batches, tmp
     assert rows(lake.scan_gold(spark, root)) == before
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
+def test_pairs_know_how_many_files_held_them_before(spark, tiny, tmp_path, monkeypatch, broadcast_limit):
+    from tillpoint.plans import incremental
+
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_PAIRS", broadcast_limit)
+    monkeypatch.setattr(incremental, "BUCKETS", 2)
+    monkeypatch.setattr(incremental, "TASK_PAIRS", 1)  # several tasks share a bucket
+    state = incremental.GoldState(spark, str(tmp_path / "state"))
+    lines = tiny.drop("archivo")
+    state.fold(lines.where("ticket_id = 10000001"), 0)
+    cells = state.fold(lines, 1)
+    assert rows(incremental.cells_to_gold(cells)) == rows(gold_store_report(tiny.unionByName(tiny.where("ticket_id = 10000001"))))
+    last = spark.read.parquet(list(state.tables.runs("pairs").values())[-1])
+    seen = {(r.ticket_id, r.categoria): r.before for r in last.collect()}
+    assert len(seen) == last.count() == lines.select("ticket_id", "categoria", "tienda_id").distinct().count()
+    assert {k for k, before in seen.items() if before} == {k for k in seen if k[0] == 10000001}
+
+
 def test_hourly_stream_keeps_only_small_sums_and_counts_a_replayed_batch_once(spark, tiny_batches, tmp_path):
     root, ck = str(tmp_path / "lake"), tmp_path / "ck"
     for batch in tiny_batches:
