@@ -258,3 +258,21 @@ def test_quarantine_switches_both_tables_together(spark, tiny, dirty, lake_root,
     assert [df.count() for df in jobs.read_quarantine(spark, lake_root)] == [9, 0]
     jobs.write_quarantine(quarantine_invalid_lines(dirty), lake_root)
     assert [df.count() for df in jobs.read_quarantine(spark, lake_root)] == [0, 6]
+
+
+def test_all_tasks_compute_an_appended_batch(spark, tmp_path):
+    def numbered(batches):
+        from pyspark import TaskContext
+
+        for ids in batches:
+            yield ids.assign(id=TaskContext.get().partitionId())
+
+    parts = spark.range(0, 8, numPartitions=4).mapInPandas(numbered, "id long")
+    batch = parts.selectExpr(
+        "id ticket_id", "'2024-03-01 10:00:00' timestamp", "'TIENDA_01' tienda_id", "'Bebidas' categoria",
+        "'Vino' producto", "1.0D precio_unitario", "1L cantidad")
+    root = str(tmp_path / "lake")
+    assert lake.append_bronze(batch, root) == 8
+    found = lake.scan_bronze(spark, root)
+    assert len(found.inputFiles()) == 1
+    assert {r.ticket_id for r in found.collect()} == {0, 1, 2, 3}
