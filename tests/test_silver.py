@@ -84,3 +84,18 @@ def test_settings_of_the_session_reach_object_storage():
     assert lake.s3_arguments({}.get) == {}
     assert lake.s3_arguments({"fs.s3a.endpoint": "host", "fs.s3a.connection.ssl.enabled": "false"}.get) == {"endpoint_override": "host", "scheme": "http", "force_virtual_addressing": True}
     assert lake.s3_arguments({"fs.s3a.aws.credentials.provider": "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"}.get) == {"anonymous": True}
+
+
+def test_lines_stay_where_they_are_read(spark, uploads, catalog, tmp_path, monkeypatch):
+    root, plans, write = str(tmp_path / "lake"), [], RunTables.write
+    lake.store_batches(uploads, root)
+
+    def note(self, df, table, run, partition_by=None):
+        if table in ("lines", "quarantine"):
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write(self, df, table, run, partition_by)
+
+    monkeypatch.setattr(RunTables, "write", note)
+    silver_stream.silver_sales_stream(spark, root, catalog, str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(plans) == 2
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
