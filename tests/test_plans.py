@@ -45,3 +45,18 @@ def test_repeated_lines_shuffle_hashes_before_rows(spark, tmp_path, monkeypatch)
     assert sorted((str(abs(r.precio_unitario)), r.veces) for r in found.collect()) == [("0.0", 2), ("nan", 2)]
     assert stored[0].columns == ["_line"] and "Exchange hashpartitioning(_line" in plan(stored[0])
     assert "BroadcastHashJoin" in plan(found)
+
+
+def test_clean_report_shuffles_receipts_without_labels(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from tillpoint.operators.cleaning import clean_report
+
+    catalog = spark.createDataFrame([("Vino", "Bebidas")], "producto string, categoria string")
+    other = tiny.withColumn("tienda_id", F.lower("tienda_id")).withColumn("categoria", F.nullif(F.upper("categoria"), F.lit("DESPENSA")))
+    report = clean_report(tiny.unionByName(other), catalog)
+    text = plan(report)
+    assert "hashpartitioning(_cell" in text and "hashpartitioning(tienda_id" not in text
+    found = {(r.tienda_id, r.categoria): (r.ingresos_totales, r.total_tickets) for r in report.collect()}
+    assert found[("TIENDA_01", "Bebidas")] == (110.0, 2)
+    assert found[("TIENDA_02", None)] == found[("TIENDA_02", "Despensa")] == (5.0, 1)
